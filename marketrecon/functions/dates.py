@@ -10,34 +10,52 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketrecon.functions.text import strip_unicode
+from marketrecon.functions.text import sql_ident, strip_unicode_sql
 
 # The formats accepted by default, in order of preference.
 ISO_FORMATS: tuple[str, ...] = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss", "yyyy-MM-dd")
 # The day-first format some exporters write; accepted only on request.
 DAY_FIRST_FORMAT = "dd/MM/yyyy HH:mm"
 
-_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-_DAY_FIRST_SHAPE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+_ISO_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_DAY_FIRST_SHAPE = "^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
 
-def parse_timestamp(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-ddTHH:mm:ss`` or ``yyyy-MM-dd`` (midnight)."""
-    t = strip_unicode(c)
+def timestamp_sql(x: str) -> str:
+    t = strip_unicode_sql(x)
     # The shape test rules out the cast's lenient forms (one-digit fields, zones, fractions);
     # the cast then rejects impossible calendar values such as month 13 or February 30.
-    return F.when(t.rlike(_ISO_SHAPE), t.try_cast("timestamp_ntz")).cast("timestamp_ntz")
+    return f"CAST(CASE WHEN {t} RLIKE '{_ISO_SHAPE}' THEN try_cast({t} AS timestamp_ntz) END AS timestamp_ntz)"
+
+
+def day_first_sql(x: str) -> str:
+    t = strip_unicode_sql(x)
+    iso = f"regexp_replace({t}, '{_DAY_FIRST_SHAPE}', '$3-$2-$1 $4:$5:00')"
+    return (
+        f"CAST(CASE WHEN {t} RLIKE '{_DAY_FIRST_SHAPE}' THEN try_cast({iso} AS timestamp_ntz) END "
+        "AS timestamp_ntz)"
+    )
+
+
+def _sql_of(c: Column | str) -> str:
+    if isinstance(c, str):
+        return sql_ident(c)
+    raise TypeError("date parsing takes a column name")
+
+
+def parse_timestamp(c: str) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-ddTHH:mm:ss`` or ``yyyy-MM-dd`` (midnight)."""
+    return F.expr(timestamp_sql(_sql_of(c)))
 
 
-def parse_day_first(c: Column | str) -> Column:
+def parse_day_first(c: str) -> Column:
     """Parse ``dd/MM/yyyy HH:mm`` with zero seconds."""
-    t = strip_unicode(c)
-    iso = F.regexp_replace(t, _DAY_FIRST_SHAPE, "$3-$2-$1 $4:$5:00")
-    return F.when(t.rlike(_DAY_FIRST_SHAPE), iso.try_cast("timestamp_ntz")).cast("timestamp_ntz")
+    return F.expr(day_first_sql(_sql_of(c)))
 
 
-def parse_timestamp_any(c: Column | str, day_first: bool = True) -> Column:
+def parse_timestamp_any(c: str, day_first: bool = True) -> Column:
     """The first accepted format that matches; optionally also day-first dates."""
+    x = _sql_of(c)
     if not day_first:
-        return parse_timestamp(c)
-    return F.coalesce(parse_timestamp(c), parse_day_first(c))
+        return F.expr(timestamp_sql(x))
+    return F.expr(f"coalesce({timestamp_sql(x)}, {day_first_sql(x)})")

@@ -1,4 +1,9 @@
-"""Null tokens and Unicode-aware trimming as JVM-side column expressions."""
+"""Null tokens and Unicode-aware trimming as JVM-side column expressions.
+
+Each function takes a column name (or a Column) and returns a Column. For names, the
+expression is built as one Spark SQL fragment, so building a wide projection costs one
+call into the JVM per column rather than one per literal.
+"""
 
 from __future__ import annotations
 
@@ -38,16 +43,45 @@ UNICODE_WHITESPACE: str = (
 )
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_ident(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal; non-printable and non-ASCII characters as \\u escapes."""
+    out = []
+    for ch in value:
+        if ch in ("'", "\\"):
+            out.append("\\" + ch)
+        elif " " <= ch <= "~":
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
+
+
+TOKENS_SQL = ", ".join(sql_string(t) for t in NULL_TOKENS)
+WHITESPACE_SQL = sql_string(UNICODE_WHITESPACE)
+
+
+def null_if_token_sql(x: str) -> str:
+    return f"CASE WHEN {x} IN ({TOKENS_SQL}) THEN NULL ELSE {x} END"
+
+
+def strip_unicode_sql(x: str) -> str:
+    return f"btrim({x}, {WHITESPACE_SQL})"
 
 
 def null_if_token(c: Column | str) -> Column:
     """Null when the value is a null token, else the value unchanged (no trimming)."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(null_if_token_sql(sql_ident(c)))
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
 def strip_unicode(c: Column | str) -> Column:
     """Remove surrounding Unicode white space, like Python's str.strip()."""
-    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
+    if isinstance(c, str):
+        return F.expr(strip_unicode_sql(sql_ident(c)))
+    return F.btrim(c, F.lit(UNICODE_WHITESPACE))

@@ -8,25 +8,25 @@ Each loader runs the shared steps in a fixed order, which changes results if alt
 3. date columns are parsed (orders only);
 4. every text column, keys included, loses surrounding Unicode white space;
 5. the export's own rules (status filter, zero fills, label fills, case folding).
+
+Physically a loader is one projection, one aggregation on all columns (the dedup, with
+map-side partial aggregation) and one projection; steps 3-5 share that last projection.
+Columns the description does not know pass through: text is null-token mapped and
+trimmed, other types are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketrecon.functions.dates import parse_timestamp
-from marketrecon.operators.cleaning import (
-    clip_lower,
-    dedup_exact,
-    fill_labels,
-    fill_zero,
-    filter_allowed,
-    map_null_tokens,
-    string_columns,
-    trim_text,
-    type_numbers,
-)
+from marketrecon.functions.dates import timestamp_sql
+from marketrecon.functions.numbers import integer_sql, money_sql
+from marketrecon.functions.text import null_if_token_sql, sql_ident, sql_string, strip_unicode_sql
+from marketrecon.operators.cleaning import dedup_exact
 from marketrecon.sources.exports import (
     CUSTOMER_EXPORT,
     ITEM_EXPORT,
@@ -43,12 +43,68 @@ ALLOWED_STATUSES: tuple[str, ...] = ("delivered", "shipped", "invoiced", "proces
 UNKNOWN_LABEL = "unknown"
 UNCATEGORIZED_LABEL = "uncategorized"
 
+_ZERO = "CAST(0 AS decimal(18,2))"
+_STATUS_LIST = ", ".join(sql_string(s) for s in ALLOWED_STATUSES)
+
+# A rule rewrites one column's SQL, given the SQL of its trimmed (or typed) value.
+Rule = Callable[[str], str]
+
+
+def _kinds(raw: DataFrame, spec: ExportSpec) -> list[tuple[str, str]]:
+    """(column, kind) in table order; kind is text, money, integer, date or other."""
+    out = []
+    for f in raw.schema.fields:
+        if f.name in spec.money:
+            out.append((f.name, "money"))
+        elif f.name in spec.integers:
+            out.append((f.name, "integer"))
+        elif isinstance(f.dataType, T.StringType):
+            out.append((f.name, "date" if f.name in spec.dates else "text"))
+        else:
+            out.append((f.name, "other"))
+    return out
+
+
+def _ingest_exprs(kinds: list[tuple[str, str]]) -> list[Column]:
+    exprs = []
+    for name, kind in kinds:
+        x = sql_ident(name)
+        if kind == "money":
+            exprs.append(F.expr(money_sql(x)).alias(name))
+        elif kind == "integer":
+            exprs.append(F.expr(integer_sql(x)).alias(name))
+        elif kind in ("text", "date"):
+            exprs.append(F.expr(null_if_token_sql(x)).alias(name))
+        else:
+            exprs.append(F.col(name))
+    return exprs
+
+
+def _finish_exprs(kinds: list[tuple[str, str]], rules: dict[str, Rule], parse_dates: bool) -> list[Column]:
+    exprs = []
+    for name, kind in kinds:
+        x = sql_ident(name)
+        if kind == "date" and parse_dates:
+            sql = timestamp_sql(x)
+        elif kind in ("text", "date"):
+            sql = strip_unicode_sql(x)
+        else:
+            sql = x
+        if name in rules:
+            sql = rules[name](sql)
+        exprs.append(F.expr(sql).alias(name) if sql != x else F.col(name))
+    return exprs
+
 
 def ingest(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     """Null tokens to null in text columns, then money and integer text to numbers."""
-    numeric = set(spec.money) | set(spec.integers)
-    text = [c for c in string_columns(raw) if c not in numeric]
-    return type_numbers(map_null_tokens(raw, text), spec.money, spec.integers)
+    return raw.select(*_ingest_exprs(_kinds(raw, spec)))
+
+
+def _load(raw: DataFrame, spec: ExportSpec, rules: dict[str, Rule], parse_dates: bool = False) -> DataFrame:
+    kinds = _kinds(raw, spec)
+    deduped = dedup_exact(raw.select(*_ingest_exprs(kinds)))
+    return deduped.select(*_finish_exprs(kinds, rules, parse_dates))
 
 
 def typed_items(raw: DataFrame) -> DataFrame:
@@ -58,14 +114,16 @@ def typed_items(raw: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Orders after tokens, dedup, date parsing and trimming, every status still present."""
-    df = dedup_exact(ingest(raw, ORDER_EXPORT))
-    df = df.withColumns({c: parse_timestamp(c) for c in ORDER_EXPORT.dates if c in df.columns})
-    return trim_text(df)
+    return _load(raw, ORDER_EXPORT, {}, parse_dates=True)
 
 
 def load_orders(raw: DataFrame) -> DataFrame:
     """Cleaned orders with an allowed status; an order_id may repeat across snapshots."""
-    return filter_allowed(clean_orders(raw), "order_status", ALLOWED_STATUSES)
+    return clean_orders(raw).where(F.expr(f"order_status IN ({_STATUS_LIST})"))
+
+
+def _zero_if_null_or_negative(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL OR {x} < 0 THEN {_ZERO} ELSE {x} END"
 
 
 def load_order_items(raw: DataFrame) -> DataFrame:
@@ -73,19 +131,19 @@ def load_order_items(raw: DataFrame) -> DataFrame:
 
     Negative freight is kept as exported.
     """
-    df = trim_text(dedup_exact(typed_items(raw)))
-    return df.withColumns(
+    return _load(
+        raw,
+        ITEM_EXPORT,
         {
-            "price": clip_lower(fill_zero("price")),
-            "freight_value": fill_zero("freight_value"),
-        }
+            "price": _zero_if_null_or_negative,
+            "freight_value": lambda x: f"coalesce({x}, {_ZERO})",
+        },
     )
 
 
 def load_payments(raw: DataFrame) -> DataFrame:
     """Cleaned payments: negative or missing value is 0.00; payment_type is only trimmed."""
-    df = trim_text(dedup_exact(ingest(raw, PAYMENT_EXPORT)))
-    return df.withColumn("payment_value", clip_lower(fill_zero("payment_value")))
+    return _load(raw, PAYMENT_EXPORT, {"payment_value": _zero_if_null_or_negative})
 
 
 def load_customers(raw: DataFrame) -> DataFrame:
@@ -94,20 +152,21 @@ def load_customers(raw: DataFrame) -> DataFrame:
     The fill comes first, so a missing state reads ``UNKNOWN`` and a missing city
     ``unknown``. A value of only white space trims to the empty string and is not filled.
     """
-    df = trim_text(dedup_exact(ingest(raw, CUSTOMER_EXPORT)))
-    df = fill_labels(df, {"customer_city": UNKNOWN_LABEL, "customer_state": UNKNOWN_LABEL})
-    return df.withColumns(
+    label = sql_string(UNKNOWN_LABEL)
+    return _load(
+        raw,
+        CUSTOMER_EXPORT,
         {
-            "customer_city": F.lower("customer_city"),
-            "customer_state": F.upper("customer_state"),
-        }
+            "customer_city": lambda x: f"lower(coalesce({x}, {label}))",
+            "customer_state": lambda x: f"upper(coalesce({x}, {label}))",
+        },
     )
 
 
 def load_products(raw: DataFrame) -> DataFrame:
     """Cleaned product versions: a missing category is labelled uncategorized, case kept."""
-    df = trim_text(dedup_exact(ingest(raw, PRODUCT_EXPORT)))
-    return fill_labels(df, {"product_category_name": UNCATEGORIZED_LABEL})
+    label = sql_string(UNCATEGORIZED_LABEL)
+    return _load(raw, PRODUCT_EXPORT, {"product_category_name": lambda x: f"coalesce({x}, {label})"})
 
 
 LOADERS = {

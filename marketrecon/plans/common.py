@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,15 +26,38 @@ from marketrecon.sources.exports import (
 )
 
 
-@dataclass(frozen=True)
 class Loaded:
-    """The five cleaned sources."""
+    """The five cleaned sources of one input folder, each read and planned on first use."""
 
-    orders: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    customers: DataFrame
-    products: DataFrame
+    def __init__(self, spark: SparkSession, input_dir: str, raws: dict[str, DataFrame] | None = None):
+        self._spark = spark
+        self._input_dir = input_dir
+        self._raws = dict(raws or {})
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self._raws:
+            self._raws[name] = read_export(self._spark, self._input_dir, name)
+        return self._raws[name]
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return load_orders(self.raw(ORDER_EXPORT.name))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return load_order_items(self.raw(ITEM_EXPORT.name))
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return load_payments(self.raw(PAYMENT_EXPORT.name))
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return load_customers(self.raw(CUSTOMER_EXPORT.name))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return load_products(self.raw(PRODUCT_EXPORT.name))
 
 
 def raw_exports(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
@@ -42,18 +65,14 @@ def raw_exports(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     return {spec.name: read_export(spark, input_dir, spec) for spec in EXPORTS}
 
 
-def load_frames(raws: dict[str, DataFrame]) -> Loaded:
-    return Loaded(
-        orders=load_orders(raws[ORDER_EXPORT.name]),
-        items=load_order_items(raws[ITEM_EXPORT.name]),
-        payments=load_payments(raws[PAYMENT_EXPORT.name]),
-        customers=load_customers(raws[CUSTOMER_EXPORT.name]),
-        products=load_products(raws[PRODUCT_EXPORT.name]),
-    )
+def load_frames(raws: dict[str, DataFrame], spark: SparkSession | None = None) -> Loaded:
+    """Loaders over already-read exports."""
+    any_df = next(iter(raws.values()))
+    return Loaded(spark or any_df.sparkSession, "", raws)
 
 
 def load_all(spark: SparkSession, input_dir: str) -> Loaded:
-    return load_frames(raw_exports(spark, input_dir))
+    return Loaded(spark, input_dir)
 
 
 def reconciliation(spark: SparkSession, input_dir: str) -> Reconciliation:

@@ -67,7 +67,7 @@ def conform_dates(spark: SparkSession, input_dir: str) -> DataFrame:
         "order_id",
         "exported_at",
         F.col("order_purchase_timestamp").alias("order_purchase_raw"),
-        parse_timestamp_any(null_if_token("order_purchase_timestamp")).alias("order_purchase_timestamp"),
+        parse_timestamp_any("order_purchase_timestamp").alias("order_purchase_timestamp"),
     )
 
 

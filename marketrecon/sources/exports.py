@@ -8,10 +8,12 @@ from them instead of hard-coding column lists in each step.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marketrecon.errors import SourceReadError
 
@@ -150,10 +152,38 @@ def export_path(input_dir: str, name: str) -> str:
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 
+# Schemas already inferred in this process, keyed by local path and its file stamp.
+_SCHEMA_CACHE: dict[tuple[str, str, tuple], T.StructType] = {}
+
+
+def _local_stamp(path: str) -> tuple | None:
+    """Sizes and modification times of a local file or folder; None if not local."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.exists(local):
+        return None
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return ((st.st_size, st.st_mtime_ns),)
+    return tuple(
+        sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in os.scandir(local) if e.is_file())
+    )
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table, turning a missing path into a SourceReadError that names it."""
+    """Read a table, turning a missing path into a SourceReadError that names it.
+
+    Parquet schemas of local files are remembered while the files stay unchanged, which
+    skips the footer-reading job of schema inference on repeated reads.
+    """
+    stamp = _local_stamp(path) if fmt == "parquet" else None
+    key = (path, fmt, stamp) if stamp is not None else None
     try:
-        return spark.read.format(fmt).load(path)
+        if key is not None and key in _SCHEMA_CACHE:
+            return spark.read.schema(_SCHEMA_CACHE[key]).format(fmt).load(path)
+        df = spark.read.format(fmt).load(path)
+        if key is not None:
+            _SCHEMA_CACHE[key] = df.schema
+        return df
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise SourceReadError(path) from exc
