@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketrecon.operators import versions as V
+from marketrecon.operators.components import identity_components
+from marketrecon.operators.interpolate import interpolate_linear
 from marketrecon.operators.loaders import clean_orders
 from marketrecon.plans.loading import load_customers, load_orders
 from marketrecon.sources.exports import ORDER_EXPORT, read_export
@@ -23,3 +25,18 @@ def customer_versions(spark: SparkSession, input_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each order's statuses across its cleaned snapshots, every status kept."""
     return V.order_status_history(clean_orders(read_export(spark, input_dir, ORDER_EXPORT)))
+
+
+def interpolate_weights(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Missing product weights filled linearly over position within each category."""
+    products = load_products(spark, input_dir).select(
+        "product_id", "exported_at", "product_category_name", "product_weight_g"
+    )
+    return interpolate_linear(
+        products, "product_weight_g", "product_category_name", ["product_id", "exported_at"]
+    )
+
+
+def customer_identity_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Customer accounts linked into persons through shared person ids, transitively."""
+    return identity_components(load_customers(spark, input_dir))
