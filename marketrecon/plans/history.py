@@ -8,7 +8,7 @@ from marketrecon.operators import versions as V
 from marketrecon.operators.components import identity_components
 from marketrecon.operators.interpolate import interpolate_linear
 from marketrecon.operators.loaders import clean_orders
-from marketrecon.plans.loading import load_customers, load_orders
+from marketrecon.plans.loading import load_customers, load_orders, load_products
 from marketrecon.sources.exports import ORDER_EXPORT, read_export
 
 
