@@ -21,8 +21,9 @@ _ISO_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _DAY_FIRST_SHAPE = "^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
 
-def timestamp_sql(x: str) -> str:
-    t = strip_unicode_sql(x)
+def timestamp_sql(x: str, trimmed: bool = False) -> str:
+    """SQL parsing the accepted shapes; ``trimmed`` says ``x`` is already stripped."""
+    t = x if trimmed else strip_unicode_sql(x)
     # The shape test rules out the cast's lenient forms (one-digit fields, zones, fractions);
     # the cast then rejects impossible calendar values such as month 13 or February 30.
     return f"CAST(CASE WHEN {t} RLIKE '{_ISO_SHAPE}' THEN try_cast({t} AS timestamp_ntz) END AS timestamp_ntz)"

@@ -17,18 +17,19 @@ INTEGER_PATTERN = "^-?[0-9]+$"
 MONEY_TYPE = "decimal(18,2)"
 
 
-def _parse_sql(x: str, pattern: str, data_type: str) -> str:
-    t = strip_unicode_sql(x)
+def _parse_sql(x: str, pattern: str, data_type: str, trimmed: bool) -> str:
+    t = x if trimmed else strip_unicode_sql(x)
     # The string-to-decimal cast rounds half up; try_cast turns overflow into null.
     return f"CAST(CASE WHEN {t} RLIKE '{pattern}' THEN try_cast({t} AS {data_type}) END AS {data_type})"
 
 
-def money_sql(x: str) -> str:
-    return _parse_sql(x, MONEY_PATTERN, MONEY_TYPE)
+def money_sql(x: str, trimmed: bool = False) -> str:
+    """SQL for money text; ``trimmed`` says ``x`` is already stripped of white space."""
+    return _parse_sql(x, MONEY_PATTERN, MONEY_TYPE, trimmed)
 
 
-def integer_sql(x: str) -> str:
-    return _parse_sql(x, INTEGER_PATTERN, "bigint")
+def integer_sql(x: str, trimmed: bool = False) -> str:
+    return _parse_sql(x, INTEGER_PATTERN, "bigint", trimmed)
 
 
 def money_text(c: Column | str) -> Column:

@@ -65,14 +65,27 @@ def _kinds(raw: DataFrame, spec: ExportSpec) -> list[tuple[str, str]]:
     return out
 
 
+def _trimmed_name(name: str) -> str:
+    return f"__trimmed_{name}"
+
+
+def _pre_trim(df: DataFrame, names: list[str]) -> DataFrame:
+    """Add the trimmed text of ``names`` as hidden columns, so a parse that both tests and
+    casts the trimmed value trims it once (Catalyst keeps the two projections apart
+    rather than repeat the trim)."""
+    if not names:
+        return df
+    return df.select("*", *[F.expr(strip_unicode_sql(sql_ident(n))).alias(_trimmed_name(n)) for n in names])
+
+
 def _ingest_exprs(kinds: list[tuple[str, str]]) -> list[Column]:
     exprs = []
     for name, kind in kinds:
         x = sql_ident(name)
         if kind == "money":
-            exprs.append(F.expr(money_sql(x)).alias(name))
+            exprs.append(F.expr(money_sql(sql_ident(_trimmed_name(name)), trimmed=True)).alias(name))
         elif kind == "integer":
-            exprs.append(F.expr(integer_sql(x)).alias(name))
+            exprs.append(F.expr(integer_sql(sql_ident(_trimmed_name(name)), trimmed=True)).alias(name))
         elif kind in ("text", "date"):
             exprs.append(F.expr(null_if_token_sql(x)).alias(name))
         else:
@@ -80,12 +93,17 @@ def _ingest_exprs(kinds: list[tuple[str, str]]) -> list[Column]:
     return exprs
 
 
+def _typed(raw: DataFrame, kinds: list[tuple[str, str]]) -> DataFrame:
+    numeric = [n for n, k in kinds if k in ("money", "integer")]
+    return _pre_trim(raw, numeric).select(*_ingest_exprs(kinds))
+
+
 def _finish_exprs(kinds: list[tuple[str, str]], rules: dict[str, Rule], parse_dates: bool) -> list[Column]:
     exprs = []
     for name, kind in kinds:
         x = sql_ident(name)
         if kind == "date" and parse_dates:
-            sql = timestamp_sql(x)
+            sql = timestamp_sql(sql_ident(_trimmed_name(name)), trimmed=True)
         elif kind in ("text", "date"):
             sql = strip_unicode_sql(x)
         else:
@@ -98,13 +116,14 @@ def _finish_exprs(kinds: list[tuple[str, str]], rules: dict[str, Rule], parse_da
 
 def ingest(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     """Null tokens to null in text columns, then money and integer text to numbers."""
-    return raw.select(*_ingest_exprs(_kinds(raw, spec)))
+    return _typed(raw, _kinds(raw, spec))
 
 
 def _load(raw: DataFrame, spec: ExportSpec, rules: dict[str, Rule], parse_dates: bool = False) -> DataFrame:
     kinds = _kinds(raw, spec)
-    deduped = dedup_exact(raw.select(*_ingest_exprs(kinds)))
-    return deduped.select(*_finish_exprs(kinds, rules, parse_dates))
+    deduped = dedup_exact(_typed(raw, kinds))
+    dates = [n for n, k in kinds if k == "date"] if parse_dates else []
+    return _pre_trim(deduped, dates).select(*_finish_exprs(kinds, rules, parse_dates))
 
 
 def typed_items(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketrecon.errors import PipelineError
+from marketrecon.session import checkpoint_root
 
 REVENUE_TYPE = "decimal(38,2)"
 # Spark's own cap on discovered pivot values; more categories than this is an error.
@@ -175,73 +176,69 @@ def _grid_rows(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def grid_categories(reconciled: DataFrame) -> list[str]:
-    """The distinct categories of the grid, sorted. A small job; the count is checked."""
-    cats = (
-        _grid_rows(reconciled)
-        .select("dominant_category")
-        .distinct()
-        .orderBy("dominant_category")
-        .limit(MAX_GRID_CATEGORIES + 1)
-        .collect()
-    )
-    if len(cats) > MAX_GRID_CATEGORIES:
-        raise PipelineError(f"more than {MAX_GRID_CATEGORIES} categories; the grid would be too wide")
-    return [r[0] for r in cats]
-
-
-def state_category_wide(reconciled: DataFrame, categories: list[str] | None = None) -> DataFrame:
-    """The cross-tab: one row per state, one revenue column per category, zeros in gaps.
+def state_category_revenue(reconciled: DataFrame) -> DataFrame:
+    """The full state-by-category grid in long form, zeros for empty cells.
 
-    Pivot columns are positional (``c0``, ``c1``, ...) so that categories differing only
-    in case never collide under case-insensitive name resolution; ``state_category_pivot``
-    renames them for display.
+    One lazy plan, with no cross join and nothing collected: revenue is summed per
+    (state, category) cell; each state's cells become a map, one row per state; a window
+    over those state rows unions their category lists into the sorted list of all
+    categories; and each state row is exploded over that list, reading its map or zero.
+    Rows that reach the window are states, never orders. Ordered by state, then category.
     """
-    cats = grid_categories(reconciled) if categories is None else list(categories)
-    cat_array = F.array(*[F.lit(c) for c in cats]) if cats else F.array().cast("array<string>")
-    rows = _grid_rows(reconciled).select(
-        "customer_state",
-        (F.array_position(cat_array, F.col("dominant_category")) - 1).cast("int").alias("cat_idx"),
-        "total_paid",
+    cells = (
+        _grid_rows(reconciled)
+        .groupBy("customer_state", "dominant_category")
+        .agg(F.sum("total_paid").alias("revenue"))
     )
-    wide = (
-        rows.groupBy("customer_state")
-        .pivot("cat_idx", list(range(len(cats))))
-        .agg(F.sum("total_paid"))
+    per_state = cells.groupBy("customer_state").agg(
+        F.map_from_entries(F.collect_list(F.struct("dominant_category", "revenue"))).alias("_cells"),
+        F.collect_list("dominant_category").alias("_cats"),
     )
-    names = {str(i): f"c{i}" for i in range(len(cats))}
-    wide = wide.withColumnsRenamed(names) if names else wide
-    fills = {f"c{i}": F.coalesce(F.col(f"c{i}"), zero_revenue()).cast(REVENUE_TYPE) for i in range(len(cats))}
-    return wide.withColumns(fills) if fills else wide
-
+    every_state = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_cats = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_cats").over(every_state))))
+    with_all = per_state.select("customer_state", "_cells", all_cats.alias("_all"))
+    grid = with_all.select("customer_state", "_cells", F.explode("_all").alias("dominant_category"))
+    return grid.select(
+        "customer_state",
+        "dominant_category",
+        F.coalesce(F.element_at("_cells", F.col("dominant_category")), zero_revenue())
+        .cast(REVENUE_TYPE)
+        .alias("revenue"),
+    ).orderBy("customer_state", "dominant_category")
 
-def state_category_revenue(reconciled: DataFrame, categories: list[str] | None = None) -> DataFrame:
-    """The full state-by-category grid in long form, zeros for empty cells.
 
-    Built as the cross-tab melted back to long form, which is exactly the set of pairs of
-    a distinct state and a distinct category; ordered by state, then category.
+def state_category_pivot(reconciled: DataFrame) -> DataFrame:
+    """The cross-tab for display: one row per state, one column per category, zeros in gaps.
+
+    A DataFrame's columns must be known when it is planned, so the category list is
+    read from the long grid after that grid is checkpointed (a table of states times
+    categories, never of orders; the count is checked against a limit). The pivot then
+    runs over the checkpointed grid, so the reconciliation runs once. Columns are pivoted
+    by position and renamed afterwards, so categories that differ only in case never
+    collide under case-insensitive name resolution.
     """
-    cats = grid_categories(reconciled) if categories is None else list(categories)
-    schema = "customer_state string, dominant_category string, revenue decimal(38,2)"
+    checkpoint_root(reconciled.sparkSession)
+    grid = state_category_revenue(reconciled).checkpoint(eager=True)
+    cats = [
+        r[0]
+        for r in grid.select("dominant_category").distinct().orderBy("dominant_category")
+        .limit(MAX_GRID_CATEGORIES + 1)
+        .collect()
+    ]
+    if len(cats) > MAX_GRID_CATEGORIES:
+        raise PipelineError(f"more than {MAX_GRID_CATEGORIES} categories; the cross-tab would be too wide")
     if not cats:
-        return reconciled.sparkSession.createDataFrame([], schema)
-    wide = state_category_wide(reconciled, cats)
+        return grid.select("customer_state").distinct()
     cat_array = F.array(*[F.lit(c) for c in cats])
-    long = wide.unpivot(["customer_state"], [f"c{i}" for i in range(len(cats))], "cell", "revenue")
-    idx = F.substring("cell", 2, 10).cast("int") + 1
-    return long.select(
+    indexed = grid.select(
         "customer_state",
-        F.element_at(cat_array, idx).alias("dominant_category"),
-        F.col("revenue").cast(REVENUE_TYPE).alias("revenue"),
-    ).orderBy("customer_state", "dominant_category")
-
-
-def state_category_pivot(reconciled: DataFrame) -> DataFrame:
-    """The cross-tab for display: columns named after the categories, states sorted."""
-    cats = grid_categories(reconciled)
-    wide = state_category_wide(reconciled, cats)
+        (F.array_position(cat_array, F.col("dominant_category")) - 1).cast("int").alias("_idx"),
+        "revenue",
+    )
+    wide = indexed.groupBy("customer_state").pivot("_idx", list(range(len(cats)))).agg(F.first("revenue"))
     return wide.select(
-        "customer_state", *[F.col(f"c{i}").alias(c) for i, c in enumerate(cats)]
+        "customer_state",
+        *[F.coalesce(F.col(str(i)), zero_revenue()).cast(REVENUE_TYPE).alias(c) for i, c in enumerate(cats)],
     ).orderBy("customer_state")
 
 
