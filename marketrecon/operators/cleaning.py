@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketrecon.functions.dates import parse_timestamp_any
 from marketrecon.functions.numbers import integer_text, money_text
 from marketrecon.functions.text import null_if_token, strip_unicode
 
@@ -69,3 +70,20 @@ def fill_labels(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
 def filter_allowed(df: DataFrame, column: str, allowed: Iterable[str]) -> DataFrame:
     """Keep rows whose value is exactly one of ``allowed``; null is dropped."""
     return df.where(F.col(column).isin(*allowed))
+
+
+def conform_source(
+    df: DataFrame,
+    renames: Mapping[str, str] | None = None,
+    date_columns: Iterable[str] = (),
+    day_first: bool = True,
+) -> DataFrame:
+    """Bring an export with its own column names and date formats to the standard shape.
+
+    ``renames`` maps the export's names to the standard ones; each of ``date_columns``
+    (standard names) is parsed with every accepted format in order, day-first dates
+    included when ``day_first`` is set, into ``timestamp_ntz``.
+    """
+    out = df.withColumnsRenamed(dict(renames)) if renames else df
+    cols = [c for c in date_columns if c in out.columns]
+    return out.withColumns({c: parse_timestamp_any(c, day_first) for c in cols}) if cols else out

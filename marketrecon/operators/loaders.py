@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,30 +75,30 @@ def _pre_trim(df: DataFrame, names: list[str]) -> DataFrame:
     rather than repeat the trim)."""
     if not names:
         return df
-    return df.select("*", *[F.expr(strip_unicode_sql(sql_ident(n))).alias(_trimmed_name(n)) for n in names])
+    return df.selectExpr("*", *[f"{strip_unicode_sql(sql_ident(n))} AS {sql_ident(_trimmed_name(n))}" for n in names])
 
 
-def _ingest_exprs(kinds: list[tuple[str, str]]) -> list[Column]:
+def _ingest_exprs(kinds: list[tuple[str, str]]) -> list[str]:
     exprs = []
     for name, kind in kinds:
         x = sql_ident(name)
         if kind == "money":
-            exprs.append(F.expr(money_sql(sql_ident(_trimmed_name(name)), trimmed=True)).alias(name))
+            exprs.append(f"{money_sql(sql_ident(_trimmed_name(name)), trimmed=True)} AS {x}")
         elif kind == "integer":
-            exprs.append(F.expr(integer_sql(sql_ident(_trimmed_name(name)), trimmed=True)).alias(name))
+            exprs.append(f"{integer_sql(sql_ident(_trimmed_name(name)), trimmed=True)} AS {x}")
         elif kind in ("text", "date"):
-            exprs.append(F.expr(null_if_token_sql(x)).alias(name))
+            exprs.append(f"{null_if_token_sql(x)} AS {x}")
         else:
-            exprs.append(F.col(name))
+            exprs.append(x)
     return exprs
 
 
 def _typed(raw: DataFrame, kinds: list[tuple[str, str]]) -> DataFrame:
     numeric = [n for n, k in kinds if k in ("money", "integer")]
-    return _pre_trim(raw, numeric).select(*_ingest_exprs(kinds))
+    return _pre_trim(raw, numeric).selectExpr(*_ingest_exprs(kinds))
 
 
-def _finish_exprs(kinds: list[tuple[str, str]], rules: dict[str, Rule], parse_dates: bool) -> list[Column]:
+def _finish_exprs(kinds: list[tuple[str, str]], rules: dict[str, Rule], parse_dates: bool) -> list[str]:
     exprs = []
     for name, kind in kinds:
         x = sql_ident(name)
@@ -110,7 +110,7 @@ def _finish_exprs(kinds: list[tuple[str, str]], rules: dict[str, Rule], parse_da
             sql = x
         if name in rules:
             sql = rules[name](sql)
-        exprs.append(F.expr(sql).alias(name) if sql != x else F.col(name))
+        exprs.append(f"{sql} AS {x}" if sql != x else x)
     return exprs
 
 
@@ -123,7 +123,7 @@ def _load(raw: DataFrame, spec: ExportSpec, rules: dict[str, Rule], parse_dates:
     kinds = _kinds(raw, spec)
     deduped = dedup_exact(_typed(raw, kinds))
     dates = [n for n, k in kinds if k == "date"] if parse_dates else []
-    return _pre_trim(deduped, dates).select(*_finish_exprs(kinds, rules, parse_dates))
+    return _pre_trim(deduped, dates).selectExpr(*_finish_exprs(kinds, rules, parse_dates))
 
 
 def typed_items(raw: DataFrame) -> DataFrame:

@@ -349,3 +349,19 @@ def english_category_revenue(reconciled: DataFrame, translation: DataFrame) -> D
         "total_paid",
     )
     return group_revenue(rows, ["category", "translated"])
+
+
+def melt(wide: DataFrame, ids: list[str], value_name: str = "value", variable_name: str = "variable") -> DataFrame:
+    """Wide to long: one row per id row and non-id column, a projection with no shuffle.
+
+    Value columns are renamed by position before unpivoting, so column names that differ
+    only in case (as category names can) stay distinct variables.
+    """
+    values = [c for c in wide.columns if c not in ids]
+    if not values:
+        return wide.select(*ids, F.lit(None).cast("string").alias(variable_name), F.lit(None).alias(value_name))
+    positional = wide.toDF(*[c if c in ids else f"_v{values.index(c)}" for c in wide.columns])
+    long = positional.unpivot(ids, [f"_v{i}" for i in range(len(values))], "_var", value_name)
+    names = F.array(*[F.lit(v) for v in values])
+    idx = F.substring("_var", 3, 10).cast("int") + 1
+    return long.select(*ids, F.element_at(names, idx).alias(variable_name), value_name)

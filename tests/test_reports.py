@@ -80,3 +80,14 @@ def test_top_n_orders_ties_by_key(spark):
 def test_share_is_null_when_total_is_zero(spark):
     rec = _rec(spark, [{"order_id": "a", "customer_state": "SP", "total_paid": Decimal("0.00")}])
     assert S.state_revenue_share(rec).first()["share"] is None
+
+
+def test_melting_the_cross_tab_gives_the_long_grid(spark, sf001):
+    from marketrecon.plans import reconciliation
+
+    rec = reconciliation.reconcile_orders(spark, sf001)
+    wide = S.state_category_pivot(rec)
+    long = S.melt(wide, ["customer_state"], "revenue", "dominant_category")
+    grid = S.state_category_revenue(rec)
+    assert long.select(*grid.columns).exceptAll(grid).count() == 0
+    assert grid.exceptAll(long.select(*grid.columns)).count() == 0
