@@ -10,6 +10,7 @@ the filter has removed unreconciled orders, so only surviving rows are shuffled
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,6 +138,13 @@ def pct_kept(kept: F.Column, total: F.Column) -> F.Column:
     return F.coalesce(F.bround(ratio, 1), F.lit(0)).cast("decimal(10,1)")
 
 
+def pct_kept_value(kept: int, total: int) -> Decimal:
+    """The same rule as ``pct_kept`` for counts already on the driver."""
+    if total == 0:
+        return Decimal("0.0")
+    return (Decimal(100 * kept) / Decimal(total)).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN)
+
+
 def reconciliation_stats(rec: Reconciliation) -> DataFrame:
     """One row: the six counts and pct_kept."""
     long = stats_long(rec)

@@ -20,7 +20,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +34,7 @@ from marketrecon.operators.loaders import (
     load_payments,
     load_products,
 )
-from marketrecon.operators.reconcile import annotate_orders, finish_reconciliation, pct_kept
+from marketrecon.operators.reconcile import annotate_orders, finish_reconciliation, pct_kept_value
 from marketrecon.operators.summaries import monthly_volume, state_category_revenue
 from marketrecon.session import work_dir
 from marketrecon.sources.exports import (
@@ -75,51 +77,74 @@ def _quality_rows(stats: dict[str, float], duplicates: dict[str, int]) -> list[t
     return rows
 
 
+def _raw_counts(raws: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of every export, from one job."""
+    tagged = reduce(
+        DataFrame.unionByName, [df.select(F.lit(name).alias("source")) for name, df in raws.items()]
+    )
+    counts = {r["source"]: r["n"] for r in tagged.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: int(counts.get(name, 0)) for name in raws}
+
+
+def _write_observed(df: DataFrame, path: str, name: str, **metrics: Column) -> dict:
+    """Write ``df`` and return metrics computed in the same pass.
+
+    The observation sits directly above the write, in the job's final stage, where Spark
+    applies each task's contribution once even if tasks are retried.
+    """
+    obs = Observation(name)
+    write_table(df.observe(obs, *[m.alias(k) for k, m in metrics.items()]), path)
+    return obs.get
+
+
 def run_reconciliation(spark: SparkSession, input_dir: str, output_dir: str) -> RunResult:
     """Run the whole job. Fails before writing anything if an export or column is missing."""
     raws = {spec.name: read_export(spark, input_dir, spec) for spec in EXPORTS}
     validate_sources(raws)
     out = output_dir.rstrip("/")
+    rows_read = _raw_counts(raws)
 
-    duplicates: dict[str, int] = {}
+    kept: dict[str, int] = {}
     cleaned: dict[str, DataFrame] = {}
+    rows = F.count(F.lit(1))
     for spec in EXPORTS:
         path = f"{out}/cleaned/{spec.name}"
-        write_table(_CLEANERS[spec.name](raws[spec.name]), path)
+        kept[spec.name] = int(_write_observed(_CLEANERS[spec.name](raws[spec.name]), path, spec.name, rows=rows)["rows"])
         cleaned[spec.name] = read_back(spark, path)
-        # Rows read minus distinct rows after typing; the cleaned order table keeps every
-        # status, so its row count is the distinct count for orders too.
-        duplicates[spec.name] = raws[spec.name].count() - cleaned[spec.name].count()
+    # The cleaned tables hold one row per distinct typed row (the order table keeps every
+    # status), so the difference is the number of exact copies removed.
+    duplicates = {name: rows_read[name] - kept[name] for name in rows_read}
 
     orders = cleaned[ORDER_EXPORT.name].where(F.col("order_status").isin(*ALLOWED_STATUSES))
     items, payments = cleaned[ITEM_EXPORT.name], cleaned[PAYMENT_EXPORT.name]
-    write_table(annotate_orders(orders, items, payments), f"{out}/annotated")
+    outcome = _write_observed(
+        annotate_orders(orders, items, payments),
+        f"{out}/annotated",
+        "annotated",
+        orders_in=rows,
+        orders_dropped_no_items=F.count_if(F.col("total_price").isNull()),
+        orders_dropped_no_payment=F.count_if(F.col("total_paid").isNull()),
+    )
     annotated = read_back(spark, f"{out}/annotated")
 
     reconciled_path = f"{out}/reconciled"
-    write_table(
+    after = _write_observed(
         finish_reconciliation(annotated, items, cleaned[CUSTOMER_EXPORT.name], cleaned[PRODUCT_EXPORT.name]),
         reconciled_path,
+        "reconciled",
+        rows=rows,
     )
     reconciled = read_back(spark, reconciled_path)
 
-    outcome = annotated.agg(
-        F.count(F.lit(1)).alias("orders_in"),
-        F.count_if(F.col("total_price").isNull()).alias("orders_dropped_no_items"),
-        F.count_if(F.col("total_paid").isNull()).alias("orders_dropped_no_payment"),
-    ).first()
     stats: dict[str, float] = {
-        "orders_in": outcome["orders_in"],
-        "order_items_in": items.count(),
-        "payments_in": payments.count(),
-        "orders_after_join": reconciled.count(),
-        "orders_dropped_no_items": outcome["orders_dropped_no_items"],
-        "orders_dropped_no_payment": outcome["orders_dropped_no_payment"],
+        "orders_in": int(outcome["orders_in"]),
+        "order_items_in": kept[ITEM_EXPORT.name],
+        "payments_in": kept[PAYMENT_EXPORT.name],
+        "orders_after_join": int(after["rows"]),
+        "orders_dropped_no_items": int(outcome["orders_dropped_no_items"]),
+        "orders_dropped_no_payment": int(outcome["orders_dropped_no_payment"]),
     }
-    pct = spark.range(1).select(
-        pct_kept(F.lit(stats["orders_after_join"]), F.lit(stats["orders_in"])).alias("p")
-    ).first()["p"]
-    stats["pct_kept"] = float(pct)
+    stats["pct_kept"] = float(pct_kept_value(stats["orders_after_join"], stats["orders_in"]))
 
     schema = T.StructType(
         [
