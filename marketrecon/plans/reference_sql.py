@@ -10,6 +10,7 @@ same Parquet files and compare its rows with the Spark query's.
 from __future__ import annotations
 
 from marketrecon.functions.text import NULL_TOKENS, UNICODE_WHITESPACE
+from marketrecon.sources.exports import EXPORTS
 
 _TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 _WS = " || ".join(f"chr({ord(ch)})" for ch in UNICODE_WHITESPACE)
@@ -535,3 +536,37 @@ SELECT order_id,
        list(order_status ORDER BY exported_at, order_status NULLS FIRST)[-1] AS final_status
 FROM orders_clean WHERE order_id IS NOT NULL GROUP BY order_id
 """
+
+
+def _audit_sql() -> str:
+    loaded = {
+        "order_export": "load_orders",
+        "item_export": "load_order_items",
+        "payment_export": "load_payments",
+        "customer_export": "load_customers",
+        "product_export": "load_products",
+    }
+    parts = []
+    for spec in EXPORTS:
+        for i, c in enumerate(spec.columns):
+            missing_raw = f"{c} IS NULL" if c == "exported_at" else f"{c} IS NULL OR {c} IN ({_TOKEN_LIST})"
+            parts.append(
+                f"SELECT '{spec.name}' AS source, '{c}' AS column_name,"
+                f" (SELECT count(*) FROM {spec.name}) AS rows_before,"
+                f" (SELECT count(*) FROM {loaded[spec.name]}) AS rows_after,"
+                f" (SELECT count(*) FILTER (WHERE {missing_raw}) FROM {spec.name}) AS nulls_before,"
+                f" (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM {loaded[spec.name]}) AS nulls_after"
+            )
+    body = "\nUNION ALL\n".join(parts)
+    return (
+        CLEANED_EXPORTS_SQL
+        + f", audit AS ({body})\n"
+        + "SELECT source, column_name, CAST(rows_before AS BIGINT) AS rows_before,"
+        " CAST(rows_after AS BIGINT) AS rows_after, CAST(nulls_before AS BIGINT) AS nulls_before,"
+        " CAST(nulls_after AS BIGINT) AS nulls_after,"
+        " CASE WHEN nulls_before <> 0 THEN CAST(nulls_before - nulls_after AS DOUBLE) / nulls_before END"
+        " AS nulls_fixed_share FROM audit"
+    )
+
+
+CLEANING_AUDIT_SQL = _audit_sql()
