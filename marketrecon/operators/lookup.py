@@ -35,3 +35,16 @@ def untranslated_categories(products: DataFrame, lookup: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("product_id").alias("n_products"),
     )
+
+
+def translate_labels(
+    df: DataFrame, column: str, lookup: DataFrame, key: str, label: str, out: str | None = None
+) -> DataFrame:
+    """Map ``column`` through ``lookup`` (``key`` to ``label``), keeping unmapped values.
+
+    The lookup must hold each key once, so no row multiplies; it is joined without a hint
+    and broadcast by Spark when its measured size allows.
+    """
+    pairs = lookup.select(F.col(key).alias("_k"), F.col(label).alias("_label"))
+    joined = df.join(pairs, df[column] == pairs["_k"], "left")
+    return joined.withColumn(out or column, F.coalesce("_label", column)).drop("_k", "_label")

@@ -43,19 +43,28 @@ def duplicate_counts(raws: dict[str, DataFrame], specs: tuple[ExportSpec, ...])
     return union_all([duplicate_count(raws[s.name], s) for s in specs])
 
 
-def key_violations_of(df: DataFrame, source: str, key: str) -> DataFrame:
+def key_violations_of(df: DataFrame, source: str, key: str | list[str]) -> DataFrame:
     """Key values that are null or held by more than one row, with rows and distinct rows.
 
     Two aggregations: distinct full rows per key first, then keys; both combine map-side,
-    so a key held by a third of the rows never reaches one reducer as raw rows.
+    so a key held by a third of the rows never reaches one reducer as raw rows. For a
+    key of several columns, ``key_value`` joins their text with ``|`` and the key counts
+    as null when any part is.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     per_row = row_multiplicity(df)
-    per_key = per_row.groupBy(key).agg(
+    per_key = per_row.groupBy(*keys).agg(
         F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct")
     )
-    return per_key.where(F.col(key).isNull() | (F.col("n_rows") > 1)).select(
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    value = (
+        F.col(keys[0]).cast("string")
+        if len(keys) == 1
+        else F.when(~any_null, F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
+    )
+    return per_key.where(any_null | (F.col("n_rows") > 1)).select(
         F.lit(source).alias("source"),
-        F.col(key).cast("string").alias("key_value"),
+        value.alias("key_value"),
         "n_rows",
         "n_distinct",
     )

@@ -9,20 +9,25 @@ field by field with nulls smallest, which is exactly the tie rule.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """One row per non-null ``key``: the row largest by ``order_cols`` compared in order.
+def latest_per_key(df: DataFrame, key: str | list[str], order_cols: list[str]) -> DataFrame:
+    """One row per non-null key: the row largest by ``order_cols`` compared in order.
 
+    ``key`` is one column or several (a row with a null in any key column is dropped).
     Columns not named in ``order_cols`` are appended as final tie-breakers, so the
     choice never depends on row order. Output keeps the input's columns and order.
     """
-    rest = [c for c in df.columns if c != key and c not in order_cols]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order_cols]
     ranked = F.struct(*[F.col(c) for c in order_cols + rest])
-    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    best = df.where(present).groupBy(*keys).agg(F.max(ranked).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 ORDER_TIE_COLUMNS = [

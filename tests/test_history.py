@@ -137,3 +137,12 @@ def test_interpolate_weights_keeps_every_row(spark, sf001):
     assert out.schema["product_weight_g"].dataType.simpleString() == "double"
     known = load_products(spark, sf001).where(F.col("product_weight_g").isNotNull()).count()
     assert out.where(F.col("product_weight_g").isNotNull()).count() >= known
+
+
+def test_latest_per_key_on_two_key_columns(spark):
+    df = spark.createDataFrame(
+        [("a", 1, T[0], "x"), ("a", 1, T[1], "y"), ("a", 2, T[0], "z"), (None, 1, T[2], "w")],
+        "k1 string, k2 int, ts timestamp_ntz, v string",
+    )
+    got = sorted(tuple(r) for r in latest_per_key(df, ["k1", "k2"], ["ts"]).collect())
+    assert got == [("a", 1, T[1], "y"), ("a", 2, T[0], "z")]

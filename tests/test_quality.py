@@ -75,3 +75,21 @@ def test_cleaning_audit_shares(spark, sf001):
     assert rows[("order_export", "exported_at")]["nulls_before"] == 0
     assert rows[("order_export", "exported_at")]["nulls_fixed_share"] is None
     assert len({r["rows_before"] for k, r in rows.items() if k[0] == "item_export"}) == 1
+
+
+def test_key_violations_on_a_composite_key(spark, sf001):
+    # The shared line table repeats (order, line number) pairs, which makes a real composite-key case.
+    lines = spark.read.parquet(f"{sf001}/lineitem.parquet")
+    got = Q.key_violations_of(lines, "lineitem", ["l_orderkey", "l_linenumber"])
+    exact = lines.groupBy("l_orderkey", "l_linenumber").count().where("count > 1").count()
+    assert got.count() == exact
+    assert got.where("key_value LIKE '%|%'").count() == exact
+
+
+def test_translate_labels_keeps_unmapped(spark):
+    from marketrecon.operators.lookup import translate_labels
+
+    df = spark.createDataFrame([("a",), ("B",), (None,)], "c string")
+    lookup = spark.createDataFrame([("a", "x"), ("b", "y")], "k string, v string")
+    got = sorted((r["c"] or "") for r in translate_labels(df, "c", lookup, "k", "v").collect())
+    assert got == ["", "B", "x"]
