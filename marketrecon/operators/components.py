@@ -7,7 +7,7 @@ smallest label among its persons. Labels only decrease, and the loop stops when
 round changes nothing, which happens after at most half the graph's diameter rounds.
 Each round is two joins and two aggregations grouped by node (never by component), so
 a component holding a large share of the graph is still spread over all tasks. The
-labels are checkpointed every round to keep the plan from growing with the rounds.
+labels are written out every round to keep the plan from growing with the rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketrecon.session import checkpoint_root
+from marketrecon.session import materialize
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -24,15 +24,14 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     The component id is the smallest ``left`` value reachable through shared ``right``
     values. A ``left`` value with no non-null partner is a component of its own.
     """
-    checkpoint_root(edges.sparkSession)
     nodes = edges.select(left).where(F.col(left).isNotNull()).distinct()
     links = (
         edges.select(left, right)
         .where(F.col(left).isNotNull() & F.col(right).isNotNull())
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = nodes.select(left, F.col(left).alias("label")).checkpoint(eager=True)
+    links = materialize(links, "component-links")
+    labels = materialize(nodes.select(left, F.col(left).alias("label")), "component-labels")
     while True:
         right_labels = links.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         proposed = links.join(right_labels, right).groupBy(left).agg(F.min("label").alias("proposed"))
@@ -43,8 +42,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
                 F.least("label", F.coalesce("proposed", "label")).alias("label"),
                 (F.coalesce(F.col("proposed") < F.col("label"), F.lit(False))).alias("_changed"),
             )
-            .checkpoint(eager=True)
         )
+        updated = materialize(updated, "component-labels")
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

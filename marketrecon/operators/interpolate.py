@@ -7,7 +7,7 @@ missing, and those after the last known one take that last value.
 
 A group is never sorted whole in one task. The rows are range-partitioned on
 (group, order), so a large group is split into contiguous slices across tasks; the
-slice assignment is materialized by a checkpoint so every later step sees the same
+slice assignment is written out as a table so every later step sees the same
 slices. Each slice then finds its rows' positions and nearest known values locally,
 and a per-slice summary (one row per slice, so tiny) carries positions and the known
 values at slice edges across slices.
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketrecon.session import checkpoint_root
+from marketrecon.session import materialize
 
 
 def _known(pos: Column, value: Column) -> Column:
@@ -38,7 +38,6 @@ def interpolate_linear(
     well-defined; other columns are appended as final tie-breakers.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     tie = [c for c in df.columns if c not in (group, *order)]
     keys = [group, *order, *tie]
     n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,8 +45,8 @@ def interpolate_linear(
         df.withColumn("_v", F.col(value).cast("double"))
         .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
         .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
     )
+    sliced = materialize(sliced, "interpolation-slices")
     in_slice = Window.partitionBy(group, "_slice").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
     before = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = in_slice.rowsBetween(Window.currentRow, Window.unboundedFollowing)

@@ -7,11 +7,11 @@ days, states, categories), not by the number of orders.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketrecon.errors import PipelineError
-from marketrecon.session import checkpoint_root
 
 REVENUE_TYPE = "decimal(38,2)"
 # Spark's own cap on discovered pivot values; more categories than this is an error.
@@ -211,14 +211,14 @@ def state_category_pivot(reconciled: DataFrame) -> DataFrame:
     """The cross-tab for display: one row per state, one column per category, zeros in gaps.
 
     A DataFrame's columns must be known when it is planned, so the category list is
-    read from the long grid after that grid is checkpointed (a table of states times
-    categories, never of orders; the count is checked against a limit). The pivot then
-    runs over the checkpointed grid, so the reconciliation runs once. Columns are pivoted
-    by position and renamed afterwards, so categories that differ only in case never
-    collide under case-insensitive name resolution.
+    read from the long grid first. The grid (states times categories, never orders;
+    its width is checked against a limit) is cached, so the job that lists categories
+    fills the cache and the pivot reads it: the reconciliation runs once. A lost cache
+    block is recomputed from lineage. Columns are pivoted by position and renamed
+    afterwards, so categories that differ only in case never collide under
+    case-insensitive name resolution.
     """
-    checkpoint_root(reconciled.sparkSession)
-    grid = state_category_revenue(reconciled).checkpoint(eager=True)
+    grid = state_category_revenue(reconciled).persist(StorageLevel.MEMORY_AND_DISK)
     cats = [
         r[0]
         for r in grid.select("dominant_category").distinct().orderBy("dominant_category")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around. Adaptive execution re-plans joins at run time:
 # it broadcasts a side whose measured size is small, splits skewed partitions of a
@@ -49,3 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique location under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df`` once: an RDD
+    checkpoint runs its job again to write its files unless the data is also cached. The
+    table stays in the shared checkpoint folder, so a lost executor never loses it.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
