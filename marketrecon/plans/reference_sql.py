@@ -570,3 +570,52 @@ def _audit_sql() -> str:
 
 
 CLEANING_AUDIT_SQL = _audit_sql()
+
+SELLER_MISMATCH_RATE_SQL = CLEANED_EXPORTS_SQL + """
+, snapshot_totals AS (
+  SELECT DISTINCT order_id, exported_at, total_price, total_freight, total_paid FROM reconcile_orders),
+snapshots AS (
+  SELECT order_id, count(*) AS snapshots,
+         count(*) FILTER (WHERE total_paid - (total_price + total_freight) <> 0) AS mismatched
+  FROM snapshot_totals GROUP BY order_id),
+sellers AS (
+  SELECT DISTINCT order_id, seller_id FROM load_order_items
+  WHERE seller_id IS NOT NULL AND order_id IS NOT NULL)
+SELECT seller_id, CAST(count(*) AS BIGINT) AS n_orders, CAST(sum(snapshots) AS BIGINT) AS n_snapshots,
+       CAST(sum(mismatched) AS BIGINT) AS n_mismatched,
+       CAST(sum(mismatched) AS DOUBLE) / CAST(sum(snapshots) AS DOUBLE) AS mismatch_share
+FROM sellers JOIN snapshots USING (order_id) GROUP BY seller_id
+"""
+
+
+def _quality_by_day_sql() -> str:
+    typed = {
+        "order_export": "orders_tok",
+        "item_export": "items_typed",
+        "payment_export": "payments_typed",
+        "customer_export": "customers_tok",
+        "product_export": "products_typed",
+    }
+    parts = []
+    for spec in EXPORTS:
+        text = [c for c in spec.columns if c != "exported_at"]
+        missing = " + ".join(f"CASE WHEN {c} IS NULL OR {c} IN ({_TOKEN_LIST}) THEN 1 ELSE 0 END" for c in text)
+        parts.append(
+            f"SELECT '{spec.name}' AS source, d.export_day, d.rows, coalesce(c.dups, 0) AS duplicates_removed,"
+            f" d.missing_values FROM"
+            f" (SELECT CAST(exported_at AS DATE) AS export_day, count(*) AS rows, sum({missing}) AS missing_values"
+            f"  FROM {spec.name} GROUP BY 1) d"
+            f" LEFT JOIN (SELECT CAST(exported_at AS DATE) AS export_day, sum(n - 1) AS dups"
+            f"  FROM (SELECT *, count(*) AS n FROM {typed[spec.name]} GROUP BY ALL) GROUP BY 1) c"
+            f" ON d.export_day IS NOT DISTINCT FROM c.export_day"
+        )
+    body = "\nUNION ALL\n".join(parts)
+    return (
+        CLEANED_EXPORTS_SQL
+        + f", daily AS ({body})\n"
+        + "SELECT source, export_day, CAST(rows AS BIGINT) AS rows, CAST(duplicates_removed AS BIGINT)"
+        " AS duplicates_removed, CAST(missing_values AS BIGINT) AS missing_values FROM daily"
+    )
+
+
+QUALITY_BY_EXPORT_DAY_SQL = _quality_by_day_sql()

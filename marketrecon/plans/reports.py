@@ -159,3 +159,36 @@ def translate_categories(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def untranslated_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     return _untranslated(_products(spark, input_dir), translation(spark, input_dir))
+
+
+def seller_mismatch_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per seller: reconciled orders carrying its lines, and the share whose payments do
+    not equal their item price plus freight.
+
+    An order counts once per seller however many of that seller's lines it has; each
+    reconciled order snapshot is judged on its own totals. Orders are reduced to one row
+    (snapshot and mismatch counts) and lines to one row per (order, seller) before they
+    meet, so neither side of the join repeats.
+    """
+    diff = F.col("total_paid") - (F.col("total_price") + F.col("total_freight"))
+    snapshots = (
+        reconciled(spark, input_dir)
+        .select("order_id", "exported_at", "total_price", "total_freight", "total_paid")
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("snapshots"), F.count_if(diff != 0).alias("mismatched_snapshots"))
+    )
+    sellers = (
+        _items(spark, input_dir)
+        .where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+        .select("order_id", "seller_id")
+        .distinct()
+    )
+    per_seller = sellers.join(snapshots, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("snapshots").cast("bigint").alias("n_snapshots"),
+        F.sum("mismatched_snapshots").cast("bigint").alias("n_mismatched"),
+    )
+    return per_seller.withColumn(
+        "mismatch_share", F.col("n_mismatched").cast("double") / F.col("n_snapshots").cast("double")
+    )
