@@ -44,8 +44,11 @@ from marketrecon.sources.exports import (
     ORDER_EXPORT,
     PAYMENT_EXPORT,
     PRODUCT_EXPORT,
+    conform_export,
+    csv_export_path,
     read_export,
 )
+from marketrecon.sources.csv import read_csv_export
 from marketrecon.sources.schema import validate_sources
 from marketrecon.sources.sinks import read_back, write_table
 
@@ -97,10 +100,26 @@ def _write_observed(df: DataFrame, path: str, name: str, **metrics: Column) -> d
     return obs.get
 
 
-def run_reconciliation(spark: SparkSession, input_dir: str, output_dir: str) -> RunResult:
-    """Run the whole job. Fails before writing anything if an export or column is missing."""
-    raws = {spec.name: read_export(spark, input_dir, spec) for spec in EXPORTS}
+def read_inputs(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The five exports of an input folder, validated before any row is read.
+
+    ``fmt`` is ``parquet`` (``<export>.parquet``) or ``csv`` (``<export>.csv``, a file or
+    a folder of headered files read as text by column name).
+    """
+    if fmt == "parquet":
+        raws = {spec.name: read_export(spark, input_dir, spec) for spec in EXPORTS}
+        validate_sources(raws)
+        return raws
+    if fmt != "csv":
+        raise ValueError(f"unsupported input format: {fmt}")
+    raws = {spec.name: read_csv_export(spark, csv_export_path(input_dir, spec.name), name=spec.name) for spec in EXPORTS}
     validate_sources(raws)
+    return {spec.name: conform_export(raws[spec.name], spec) for spec in EXPORTS}
+
+
+def run_reconciliation(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> RunResult:
+    """Run the whole job. Fails before writing anything if an export or column is missing."""
+    raws = read_inputs(spark, input_dir, fmt)
     out = output_dir.rstrip("/")
     rows_read = _raw_counts(raws)
 

@@ -13,9 +13,11 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketrecon.errors import SourceReadError
+from marketrecon.functions.dates import parse_timestamp
 
 
 @dataclass(frozen=True)
@@ -194,3 +196,26 @@ def read_export(spark: SparkSession, input_dir: str, spec: ExportSpec | str) ->
     """Read one export from its Parquet copy in ``input_dir``."""
     name = spec.name if isinstance(spec, ExportSpec) else spec
     return read_table(spark, export_path(input_dir, name))
+
+
+def csv_export_path(input_dir: str, name: str) -> str:
+    """Location of a CSV export (a file or a folder of files) inside an input folder."""
+    return f"{input_dir.rstrip('/')}/{name}.csv"
+
+
+def conform_export(df: DataFrame, spec: ExportSpec) -> DataFrame:
+    """An export read from text brought to its stored shape.
+
+    Columns the description knows but the file lacks are added as nulls, and a text
+    ``exported_at`` becomes ``timestamp_ntz`` (unparseable text is null). Required
+    columns are checked before this step, so only optional columns are ever added.
+    """
+    out = df
+    for c in spec.columns:
+        if c not in out.columns:
+            kind = T.TimestampNTZType() if c == "exported_at" else T.StringType()
+            out = out.withColumn(c, F.lit(None).cast(kind))
+    if isinstance(out.schema["exported_at"].dataType, T.StringType):
+        out = out.withColumn("exported_at", parse_timestamp("exported_at"))
+    extra = [c for c in out.columns if c not in spec.columns]
+    return out.select(*spec.columns, *extra)

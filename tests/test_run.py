@@ -57,3 +57,85 @@ def test_missing_columns_fail_before_writing(spark, sf001, tmp_path):
         run_reconciliation(spark, src, str(out))
     assert not out.exists()
     assert not isinstance(SchemaMismatchError("s", ["c"]), MultipleSchemaErrors)
+
+
+# A hand-worked case written as CSV exports (made-up values). The files lack the optional
+# export columns, which the job adds as nulls.
+HAND_CSV = {
+    "order_export": (
+        "order_id,customer_id,order_status,order_purchase_timestamp,order_delivered_customer_date\n"
+        "o1,c1,delivered,2024-01-10 08:00:00,2024-01-15 08:00:00\n"
+        "o1,c1,delivered,2024-01-10 08:00:00,2024-01-15 08:00:00\n"
+        'o2,c2," shipped ",2024-03-05 09:00:00,\n'
+        "o3,c9,canceled,2024-03-20 10:00:00,\n"
+        "o4,c1,invoiced,not-a-date,\n"
+        "o5,c1,Delivered,2024-01-11 00:00:00,\n"
+        "o6,c2,processing,2024-02-01 00:00:00,\n"
+        "o7,c2,delivered,2024-02-02 00:00:00,\n"
+        "o8,c1,delivered,2024-02-03 00:00:00,\n"
+    ),
+    "item_export": (
+        "order_id,product_id,price,freight_value\n"
+        "o1,p1,10.00,2.00\no1,p1,10.0,2.00\no1,p2,20.00,-5.00\no2,p3,,3.00\no2,,5.00,\n"
+        "o3,p9,-7.00,1.00\no4,p1,40.00,4.00\no5,p1,1.00,1.00\no7,p2,9.00,1.00\n"
+    ),
+    "payment_export": (
+        "order_id,payment_type,payment_value\n"
+        'o1,voucher,10.00\no1,"  voucher  ",10.00\no1,boleto,7.00\no2,voucher,8.00\no2,boleto,-1.00\n'
+        "o3,boleto,1.00\no4,credit_card,44.00\no6,boleto,6.00\no99,boleto,3.00\n"
+    ),
+    "customer_export": 'customer_id,customer_city,customer_state\nc1," Belo Horizonte",mg\nc2,,NA\n',
+    "product_export": "product_id,product_category_name\np1,toys\np2,beauty\np3,\n",
+}
+
+
+def test_hand_worked_case_from_csv_to_parquet(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    src = tmp_path / "in"
+    src.mkdir()
+    for name, text in HAND_CSV.items():
+        (src / f"{name}.csv").write_text(text, encoding="utf-8")
+    out = str(tmp_path / "out")
+    result = run_reconciliation(spark, str(src), out, fmt="csv")
+    rows = {
+        r["order_id"]: (r["total_price"], r["total_freight"], r["n_items"], r["total_paid"], r["payment_type"],
+                        r["customer_city"], r["customer_state"], r["dominant_category"])
+        for r in spark.read.parquet(f"{out}/reconciled").collect()
+    }
+    assert rows == {
+        "o1": (D("30.00"), D("-3.00"), 2, D("27.00"), "voucher", "belo horizonte", "MG", "beauty"),
+        "o2": (D("5.00"), D("3.00"), 1, D("8.00"), "boleto", "unknown", "UNKNOWN", "uncategorized"),
+        "o3": (D("0.00"), D("1.00"), 1, D("1.00"), "boleto", None, None, "unknown"),
+        "o4": (D("40.00"), D("4.00"), 1, D("44.00"), "credit_card", "belo horizonte", "MG", "toys"),
+    }
+    assert result.stats == {
+        "orders_in": 7, "order_items_in": 8, "payments_in": 9, "orders_after_join": 4,
+        "orders_dropped_no_items": 2, "orders_dropped_no_payment": 2, "pct_kept": 57.1,
+    }
+    monthly = sorted(tuple(r) for r in spark.read.parquet(f"{out}/monthly_volume").collect())
+    assert monthly == [
+        (dt.date(2024, 1, 1), 1, D("27.00")),
+        (dt.date(2024, 2, 1), 0, D("0.00")),
+        (dt.date(2024, 3, 1), 2, D("9.00")),
+    ]
+    grid = sorted(tuple(r) for r in spark.read.parquet(f"{out}/state_category_revenue").collect())
+    assert grid == [
+        ("MG", "beauty", D("27.00")), ("MG", "toys", D("44.00")), ("MG", "uncategorized", D("0.00")),
+        ("UNKNOWN", "beauty", D("0.00")), ("UNKNOWN", "toys", D("0.00")), ("UNKNOWN", "uncategorized", D("8.00")),
+    ]
+    dups = {r["metric"]: r["value"] for r in spark.read.parquet(f"{out}/quality_report").collect() if r["section"] == "duplicates"}
+    assert dups == {"order_export": 1.0, "item_export": 1.0, "payment_export": 0.0, "customer_export": 0.0, "product_export": 0.0}
+
+
+def test_csv_input_missing_required_column_fails(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    for name, text in HAND_CSV.items():
+        if name == "payment_export":
+            text = "order_id,payment_value\no1,1.00\n"
+        (src / f"{name}.csv").write_text(text, encoding="utf-8")
+    with pytest.raises(SchemaMismatchError, match="payment_export.*payment_type"):
+        run_reconciliation(spark, str(src), str(tmp_path / "out"), fmt="csv")
+    assert not (tmp_path / "out").exists()
