@@ -162,3 +162,50 @@ def test_monthly_revenue_equals_dated_revenue(spark, sf001):
     monthly = summaries.monthly_volume(rec).agg(F.sum("revenue")).first()[0]
     dated = rec.where(F.col("order_purchase_timestamp").isNotNull()).agg(F.sum("total_paid")).first()[0]
     assert monthly == dated
+
+
+def test_null_keys_never_group_or_match_and_versions_multiply(spark):
+    import datetime as dt
+
+    o = R.orders(
+        spark,
+        [
+            {"order_id": "o1", "customer_id": "c1", "order_status": "delivered"},
+            {"order_id": "NA", "customer_id": "c1", "order_status": "delivered"},
+        ],
+    )
+    i = R.items(
+        spark,
+        [
+            {"order_id": "o1", "product_id": "p1", "price": "1.00", "freight_value": "0"},
+            {"order_id": None, "product_id": "p1", "price": "5.00", "freight_value": "0"},
+        ],
+    )
+    p = R.payments(
+        spark,
+        [
+            {"order_id": "o1", "payment_type": "NULL", "payment_value": "1.00"},
+            {"order_id": "null", "payment_type": "boleto", "payment_value": "9.00"},
+        ],
+    )
+    # Two versions of the same account: the reconciled order row appears once per version.
+    c = R.customers(
+        spark,
+        [
+            {"customer_id": "c1", "customer_unique_id": "u1", "customer_state": "SP", "exported_at": dt.datetime(2024, 1, 1)},
+            {"customer_id": "c1", "customer_unique_id": "u1", "customer_state": "RJ", "exported_at": dt.datetime(2024, 2, 1)},
+        ],
+    )
+    pr = R.products(spark, [{"product_id": "p2", "product_category_name": "x"}])
+    rec = reconcile(
+        loaders.load_orders(o), loaders.load_order_items(i), loaders.load_payments(p),
+        loaders.load_customers(c), loaders.load_products(pr),
+    )
+    rows = rec.reconciled.collect()
+    assert sorted(r["customer_state"] for r in rows) == ["RJ", "SP"]
+    assert {(r["order_id"], r["total_price"], r["total_paid"]) for r in rows} == {("o1", Decimal("1.00"), Decimal("1.00"))}
+    # All payment types null gives a null mode; no product match gives the unknown category.
+    assert {r["payment_type"] for r in rows} == {None}
+    assert {r["dominant_category"] for r in rows} == {"unknown"}
+    s = reconciliation_stats(rec).first()
+    assert (s["orders_in"], s["orders_after_join"], s["orders_dropped_no_items"], s["orders_dropped_no_payment"]) == (2, 2, 1, 1)
