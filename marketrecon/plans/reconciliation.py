@@ -37,29 +37,26 @@ def reconciliation_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_report_from(rec: rec_ops.Reconciliation, duplicates: DataFrame) -> DataFrame:
-    """(section, metric, value) rows: volumes, outcome and duplicates removed."""
-    sections = {
-        "orders_in": "volumes",
-        "order_items_in": "volumes",
-        "payments_in": "volumes",
-        "orders_after_join": "outcome",
-        "orders_dropped_no_items": "outcome",
-        "orders_dropped_no_payment": "outcome",
-    }
-    section = F.create_map(*[F.lit(x) for kv in sections.items() for x in kv])
-    stats = rec_ops.reconciliation_stats(rec)
-    counts = rec_ops.stats_long(rec).select(
-        section[F.col("metric")].alias("section"), "metric", F.col("value").cast("double")
+    """(section, metric, value) rows: volumes, outcome and duplicates removed.
+
+    The statistics row is computed once and unpivoted; the duplicate counts come from
+    their own per-export aggregations.
+    """
+    volumes = ["orders_in", "order_items_in", "payments_in"]
+    outcome = ["orders_after_join", "orders_dropped_no_items", "orders_dropped_no_payment", "pct_kept"]
+    stats = rec_ops.reconciliation_stats(rec).select(
+        *[F.col(c).cast("double").alias(c) for c in volumes + outcome]
     )
-    pct = stats.select(
-        F.lit("outcome").alias("section"), F.lit("pct_kept").alias("metric"),
-        F.col("pct_kept").cast("double").alias("value"),
+    long = stats.unpivot([], volumes + outcome, "metric", "value").select(
+        F.when(F.col("metric").isin(*volumes), F.lit("volumes")).otherwise(F.lit("outcome")).alias("section"),
+        "metric",
+        "value",
     )
     dups = duplicates.select(
         F.lit("duplicates").alias("section"), F.col("source").alias("metric"),
         F.col("duplicates_removed").cast("double").alias("value"),
     )
-    return union_all([counts, pct, dups])
+    return union_all([long, dups])
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
