@@ -176,6 +176,15 @@ def _grid_rows(reconciled: DataFrame) -> DataFrame:
     )
 
 
+def _grid_cells(reconciled: DataFrame) -> DataFrame:
+    """Revenue per (state, category) pair that has rows: the grid's non-empty cells."""
+    return (
+        _grid_rows(reconciled)
+        .groupBy("customer_state", "dominant_category")
+        .agg(F.sum("total_paid").alias("revenue"))
+    )
+
+
 def state_category_revenue(reconciled: DataFrame) -> DataFrame:
     """The full state-by-category grid in long form, zeros for empty cells.
 
@@ -185,11 +194,7 @@ def state_category_revenue(reconciled: DataFrame) -> DataFrame:
     categories; and each state row is exploded over that list, reading its map or zero.
     Rows that reach the window are states, never orders. Ordered by state, then category.
     """
-    cells = (
-        _grid_rows(reconciled)
-        .groupBy("customer_state", "dominant_category")
-        .agg(F.sum("total_paid").alias("revenue"))
-    )
+    cells = _grid_cells(reconciled)
     per_state = cells.groupBy("customer_state").agg(
         F.map_from_entries(F.collect_list(F.struct("dominant_category", "revenue"))).alias("_cells"),
         F.collect_list("dominant_category").alias("_cats"),
@@ -211,14 +216,14 @@ def state_category_pivot(reconciled: DataFrame) -> DataFrame:
     """The cross-tab for display: one row per state, one column per category, zeros in gaps.
 
     A DataFrame's columns must be known when it is planned, so the category list is
-    read from the long grid first. The grid (states times categories, never orders;
-    its width is checked against a limit) is cached, so the job that lists categories
-    fills the cache and the pivot reads it: the reconciliation runs once. A lost cache
-    block is recomputed from lineage. Columns are pivoted by position and renamed
-    afterwards, so categories that differ only in case never collide under
-    case-insensitive name resolution.
+    read first, from the grid's non-empty cells (at most states times categories rows,
+    never orders; the width is checked against a limit). The cells are cached, so the
+    job that lists categories fills the cache and the pivot reads it: the
+    reconciliation runs once. A lost cache block is recomputed from lineage. Columns are
+    pivoted by position and renamed afterwards, so categories that differ only in case
+    never collide under case-insensitive name resolution.
     """
-    grid = state_category_revenue(reconciled).persist(StorageLevel.MEMORY_AND_DISK)
+    grid = _grid_cells(reconciled).persist(StorageLevel.MEMORY_AND_DISK)
     cats = [
         r[0]
         for r in grid.select("dominant_category").distinct().orderBy("dominant_category")
