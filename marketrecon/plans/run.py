@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
