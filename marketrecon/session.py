@@ -35,20 +35,21 @@ def build_session(master: str | None = None, app_name: str = "marketrecon", **co
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When no
-    folder is configured, as in a local session, a fresh local folder is created and
-    registered as the checkpoint directory.
+    folder is configured, as in a bare local session, a fresh local folder is created
+    and registered as the context's checkpoint directory for the rest of the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="marketrecon-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketrecon-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

@@ -65,3 +65,11 @@ def test_case_sensitive_column_names(spark, sf001):
     items = read_export(spark, sf001, ITEM_EXPORT).withColumnRenamed("price", "Price")
     with pytest.raises(SchemaMismatchError):
         check_required_columns(items, ITEM_EXPORT)
+
+
+def test_work_dir_is_under_the_checkpoint_root(spark):
+    from marketrecon.session import checkpoint_root, work_dir
+
+    root = checkpoint_root(spark)
+    a, b = work_dir(spark, "x"), work_dir(spark, "x")
+    assert a.startswith(root) and b.startswith(root) and a != b
