@@ -46,9 +46,10 @@ def calendar_volume(
 ) -> DataFrame:
     """Row count and paid revenue per calendar month or day, gaps filled with zeros.
 
-    The spine of periods is generated from the aggregated minimum and maximum, so its
-    size is the calendar span of the data, and it meets the per-period totals in a join
-    of two period-sized inputs.
+    One pass: rows are totalled per period, then each period row is expanded to itself
+    plus the empty periods before the next one (found with ``lead`` over the per-period
+    frame, one row per period, never per order). The reconciliation is planned once,
+    and no join or separate spine is needed.
     """
     bucket = month_start(ts_col) if period == "month" else day_of(ts_col)
     step = F.expr("INTERVAL 1 MONTH") if period == "month" else F.expr("INTERVAL 1 DAY")
@@ -58,18 +59,18 @@ def calendar_volume(
         .groupBy("period")
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_paid").alias("revenue"))
     )
-    spine = per_period.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", step)).alias("period")
-    )
-    return (
-        spine.join(per_period, "period", "left")
-        .select(
-            F.col("period").alias(out_col),
-            F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
-            F.coalesce("revenue", zero_revenue()).cast(REVENUE_TYPE).alias("revenue"),
-        )
-        .orderBy(out_col)
+    following = F.lead("period").over(Window.orderBy("period"))
+    last_gap = F.add_months(following, -1) if period == "month" else F.date_sub(following, 1)
+    spans = per_period.withColumn("_until", F.coalesce(last_gap, F.col("period")))
+    filled = spans.select(
+        F.explode(F.sequence("period", "_until", step)).alias("_p"), "period", "order_count", "revenue"
     )
+    own = F.col("_p") == F.col("period")
+    return filled.select(
+        F.col("_p").alias(out_col),
+        F.when(own, F.col("order_count")).otherwise(F.lit(0)).cast("bigint").alias("order_count"),
+        F.when(own, F.col("revenue")).otherwise(zero_revenue()).cast(REVENUE_TYPE).alias("revenue"),
+    ).orderBy(out_col)
 
 
 def monthly_volume(reconciled: DataFrame) -> DataFrame:
