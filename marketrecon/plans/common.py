@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketrecon.operators.loaders import (
+    LOADERS,
     load_customers,
     load_order_items,
     load_orders,
@@ -22,8 +24,13 @@ from marketrecon.sources.exports import (
     ORDER_EXPORT,
     PAYMENT_EXPORT,
     PRODUCT_EXPORT,
+    ExportSpec,
+    conform_export,
+    csv_export_path,
     read_export,
 )
+from marketrecon.sources.csv import read_csv_export
+from marketrecon.sources.schema import check_required_columns
 
 
 class Loaded:
@@ -87,3 +94,30 @@ def reconciled(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def translation(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_export(spark, input_dir, CATEGORY_TRANSLATION)
+
+
+def load_source(
+    spark: SparkSession,
+    input_dir: str,
+    spec: ExportSpec,
+    extra_steps: Sequence[Callable[[DataFrame], DataFrame]] = (),
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Read, check and clean one export from its description.
+
+    The export is read (Parquet ``<name>.parquet`` or CSV ``<name>.csv``), checked for
+    its required columns before any row is read, cleaned by its loader, and then passed
+    through ``extra_steps`` in order, each a DataFrame-to-DataFrame function: the place
+    for a team's own rules on top of the standard recipe.
+    """
+    if fmt == "csv":
+        raw = read_csv_export(spark, csv_export_path(input_dir, spec.name), name=spec.name)
+        check_required_columns(raw, spec)
+        raw = conform_export(raw, spec)
+    else:
+        raw = read_export(spark, input_dir, spec)
+        check_required_columns(raw, spec)
+    out = LOADERS[spec.name](raw)
+    for step in extra_steps:
+        out = out.transform(step)
+    return out

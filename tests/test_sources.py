@@ -73,3 +73,17 @@ def test_work_dir_is_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = work_dir(spark, "x"), work_dir(spark, "x")
     assert a.startswith(root) and b.startswith(root) and a != b
+
+
+def test_load_source_checks_cleans_and_applies_extra_steps(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketrecon.plans.common import load_source
+    from marketrecon.plans.loading import load_payments
+    from marketrecon.sources.exports import PAYMENT_EXPORT
+
+    out = load_source(spark, sf001, PAYMENT_EXPORT, [lambda df: df.where(F.col("payment_value") > 0)])
+    assert out.count() == load_payments(spark, sf001).where("payment_value > 0").count()
+    (tmp_path / "payment_export.csv").write_text("order_id,payment_value\no1,1\n", encoding="utf-8")
+    with pytest.raises(SchemaMismatchError, match="payment_type"):
+        load_source(spark, str(tmp_path), PAYMENT_EXPORT, fmt="csv")
