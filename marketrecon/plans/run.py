@@ -17,6 +17,7 @@ accumulated while tasks run, so retried tasks cannot count twice.
 
 from __future__ import annotations
 
+import argparse
 import logging
 from dataclasses import dataclass
 from functools import reduce
@@ -35,7 +36,8 @@ from marketrecon.operators.loaders import (
 )
 from marketrecon.operators.reconcile import annotate_orders, finish_reconciliation, pct_kept_value
 from marketrecon.operators.summaries import monthly_volume, state_category_revenue
-from marketrecon.session import work_dir
+from marketrecon.errors import PipelineError
+from marketrecon.session import build_session, work_dir
 from marketrecon.sources.exports import (
     CUSTOMER_EXPORT,
     EXPORTS,
@@ -187,3 +189,25 @@ def reconcile_run(spark: SparkSession, input_dir: str, output_dir: str | None =
     target = output_dir or work_dir(spark, "reconcile-run")
     result = run_reconciliation(spark, input_dir, target)
     return read_back(spark, f"{result.output_dir}/reconciled")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: ``python -m marketrecon.plans.run --input DIR --output DIR [--format csv]``."""
+    parser = argparse.ArgumentParser(description="Reconcile a folder of exports into an output folder.")
+    parser.add_argument("--input", required=True, help="folder holding the five exports")
+    parser.add_argument("--output", required=True, help="folder for the reconciled and report tables")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="export file format")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
+    spark = build_session()
+    try:
+        result = run_reconciliation(spark, args.input, args.output, fmt=args.format)
+    except PipelineError as exc:
+        log.error("%s", exc)
+        return 1
+    log.info("statistics: %s", result.stats)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
