@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import ROUND_HALF_EVEN, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketrecon.operators.rollups import dominant_category, item_rollup, payment_rollup
@@ -109,7 +109,7 @@ STATS_COLUMNS: tuple[str, ...] = (
 )
 
 
-def _metric(df: DataFrame, name: str, value: F.Column) -> DataFrame:
+def _metric(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
 
 
@@ -132,7 +132,7 @@ def stats_long(rec: Reconciliation) -> DataFrame:
     return out
 
 
-def pct_kept(kept: F.Column, total: F.Column) -> F.Column:
+def pct_kept(kept: Column, total: Column) -> Column:
     """100 * kept / total rounded half-even to one decimal; 0.0 when total is 0."""
     ratio = F.try_divide(kept.cast("decimal(20,0)") * F.lit(100), total.cast("decimal(20,0)"))
     return F.coalesce(F.bround(ratio, 1), F.lit(0)).cast("decimal(10,1)")

@@ -7,7 +7,7 @@ need no further shuffle on their side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN_CATEGORY = "unknown"
@@ -26,7 +26,7 @@ def item_rollup(items: DataFrame) -> DataFrame:
     )
 
 
-def most_frequent(value: str) -> F.Column:
+def most_frequent(value: str) -> Column:
     """The non-null value on the most rows of a group; ties go to the smallest value.
 
     Strings compare by code point. Null when every value of the group is null.
