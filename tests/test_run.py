@@ -139,3 +139,13 @@ def test_csv_input_missing_required_column_fails(spark, tmp_path):
     with pytest.raises(SchemaMismatchError, match="payment_export.*payment_type"):
         run_reconciliation(spark, str(src), str(tmp_path / "out"), fmt="csv")
     assert not (tmp_path / "out").exists()
+
+
+def test_command_line_exit_codes(spark, sf001, tmp_path):
+    from marketrecon.plans.run import main
+
+    out = tmp_path / "out"
+    assert main(["--input", sf001, "--output", str(out)]) == 0
+    assert (out / "reconciled").exists() and (out / "quality_report").exists()
+    assert main(["--input", str(tmp_path / "empty"), "--output", str(tmp_path / "out2")]) == 1
+    assert not (tmp_path / "out2").exists()
