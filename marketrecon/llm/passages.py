@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketrecon.llm.uniqueness import range_bits, unpack, values_found_once
-from marketrecon.llm.words import documents, mix, text_or_empty
+from marketrecon.llm.words import documents, mix, text_key, text_or_empty
 
 #: Length of the strings that are removed when repeated, and of an anchor.
 LENGTH = 200
@@ -137,10 +137,14 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _CUT = pa.schema([("key", pa.binary()), ("n_bytes", pa.int64()), ("spans", _SPANS), ("kept", pa.binary())])
 
 
+def _by_key(once: DataFrame, name: str) -> DataFrame:
+    return once.groupBy("key").agg(F.collect_list("once").alias(name))
+
+
 def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """Each distinct text of ``docs`` as (``key``, ``n_bytes``, ``spans``, ``kept``).
 
-    ``key`` is the text's MD5 digest (see :func:`text_key`), ``spans`` the maximal runs of
+    ``key`` is the text's MD5 digest (see :func:`.words.text_key`), ``spans`` the maximal runs of
     removed bytes and ``kept`` the other bytes in order; cutting may split a character. A null
     text counts as empty, texts under 200 bytes stay whole, and a text that occurs twice is
     repeated everywhere.
@@ -152,16 +156,12 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         .agg(F.any_value("text").alias("text"), F.count("*").alias("copies"))
     )
     lone_anchors = values_found_once(texts, _anchor_values, range_bits(total, _ANCHOR_RANGE))
-    marked = texts.join(lone_anchors.withColumnRenamed("once", "lone_anchors"), "key", "left")
+    marked = texts.join(_by_key(lone_anchors, "lone_anchors"), "key", "left")
     lone_suffixes = values_found_once(marked, _suffix_values, range_bits(total, _SUFFIX_RANGE))
-    judged = marked.join(lone_suffixes.withColumnRenamed("once", "lone_suffixes"), "key", "left")
+    judged = marked.join(_by_key(lone_suffixes, "lone_suffixes"), "key", "left")
     return judged.mapInArrow(_cut, "key binary, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
 
 
-def text_key(text: str):
-    return F.unhex(F.md5(text_or_empty(text).cast("binary")))
-
-
 def passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its bytes, what repeats remove from it and a digest of the rest."""
     docs = documents(spark, folder).select("doc_id", "text")

@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketrecon.llm.words import mix
 
@@ -90,12 +89,12 @@ def _alone(table: pa.Table) -> pa.Table:
 def values_found_once(
     rows: DataFrame, values: Callable[[dict], np.ndarray], range_bits: int, batch_values: int = 2_000_000
 ) -> DataFrame:
-    """(``key``, ``once``): for each key of ``rows`` its values that occur nowhere else.
+    """(``key``, ``once``): the values of each key of ``rows`` that occur nowhere else.
 
     ``values`` maps a row (a dict with a 16-byte ``key``) to an array of 64-bit values, each as
-    often as it occurs. ``once`` is an array of packed pieces (see :func:`unpack`). Keys without
-    such values are absent. ``range_bits`` sets the number of ranges, a power of two; a range
-    must fit one task.
+    often as it occurs. A key has a row of packed values for each range that holds some of its
+    own, so callers group by key. ``range_bits`` sets the number of ranges, a power of two; a
+    range must fit one task.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +115,11 @@ def values_found_once(
         yield from _pack(keys, arrays, range_bits)
 
     packed = rows.mapInArrow(send, _PACKED)
-    once = packed.groupBy("range").applyInArrow(_alone, "key binary, once binary")
-    return once.groupBy("key").agg(F.collect_list("once").alias("once"))
+    return packed.groupBy("range").applyInArrow(_alone, "key binary, once binary")
 
 
 def unpack(pieces: list[bytes] | None) -> np.ndarray:
-    """The values in an ``once`` column's array, sorted."""
+    """The values in a key's ``once`` pieces, sorted."""
     return np.sort(np.frombuffer(b"".join(pieces or ()), np.uint64))
 
 

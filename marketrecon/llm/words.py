@@ -29,6 +29,11 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(column if isinstance(column, Column) else F.col(column), F.lit(""))
 
 
+def text_key(column: str | Column) -> Column:
+    """The MD5 digest of a text (null as empty), which stands for it in joins."""
+    return F.unhex(F.md5(text_or_empty(column).cast("binary")))
+
+
 def n_words(column: str | Column) -> Column:
     """Number of words of a text column; a null has none."""
     return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("bigint")

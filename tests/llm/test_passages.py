@@ -8,7 +8,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from marketrecon.llm.passages import LENGTH, text_key, without_repeats
+from marketrecon.llm.passages import LENGTH, without_repeats
+from marketrecon.llm.words import text_key
 from tests.llm.tables import docs, odd_rows, prose
 
 
