@@ -7,7 +7,7 @@ suffix is represented by a 64-bit fingerprint of its first 200 bytes: suffixes a
 into ranges of leading fingerprint bits, sorted there, and equal neighbours are repeats. Equal
 fingerprints always share a range, so nothing is left to compare across range boundaries.
 
-Most suffixes never travel. Each 200-byte string contains the least of its 32-byte strings'
+Most suffixes never travel. Each 200-byte string contains the least of its 96-byte strings'
 fingerprints, its anchor. Texts first exchange these few anchors, and a suffix whose anchor
 occurs once in the corpus cannot be repeated. Texts that are equal take part once.
 """
@@ -26,11 +26,11 @@ from marketrecon.llm.words import documents, mix, text_key, text_or_empty
 
 #: Length of the strings that are removed when repeated, and of an anchor.
 LENGTH = 200
-_ANCHOR = 32
+_ANCHOR = 96
 #: Anchors among which a string's least is taken.
 _INSIDE = LENGTH - _ANCHOR + 1
 #: Text bytes for each range of anchors and of suffixes.
-_ANCHOR_RANGE, _SUFFIX_RANGE = 256 << 20, 32 << 20
+_ANCHOR_RANGE, _SUFFIX_RANGE = 256 << 20, 64 << 20
 
 _PIECE = 1 << 17
 _BASE = 0xD6E8FEB86659FD93

@@ -95,10 +95,13 @@ def _regions(sets: DataFrame) -> DataFrame:
     rare = (
         each.join(spread, "shingle")
         .groupBy("id", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("ranked"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("ranked"),
+            (F.sum("texts") / F.col("n")).alias("common"),
+        )
         .select(
             "id",
-            F.expr("aggregate(ranked, 0D, (s, x) -> s + x.texts) / n").alias("common"),
+            "common",
             F.explode(F.slice("ranked", 1, F.greatest(leading, F.lit(0)))).alias("at"),
         )
         .select("id", "common", "at.shingle")

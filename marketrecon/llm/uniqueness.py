@@ -124,5 +124,8 @@ def unpack(pieces: list[bytes] | None) -> np.ndarray:
 
 
 def range_bits(total: int, per_range: int) -> int:
-    """Bits for enough ranges that each has about ``per_range`` of ``total``."""
-    return max(0, int(np.ceil(np.log2(max(total, 1) / per_range))))
+    """Bits for enough ranges that each has about ``per_range`` of ``total``, and eight at least.
+
+    Fewer would leave most cores idle.
+    """
+    return max(3, int(np.ceil(np.log2(max(total, 1) / per_range))))
