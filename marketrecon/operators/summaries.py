@@ -7,15 +7,14 @@ days, states, categories), not by the number of orders.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketrecon.errors import PipelineError
+from marketrecon.session import materialize
 
 REVENUE_TYPE = "decimal(38,2)"
-# Spark's own cap on discovered pivot values; more categories than this is an error.
-MAX_GRID_CATEGORIES = 10000
+# Column metadata that keeps the category of a cross-tab column.
+CATEGORY_KEY = "category"
 
 
 def month_start(ts: Column | str) -> Column:
@@ -213,26 +212,36 @@ def state_category_revenue(reconciled: DataFrame) -> DataFrame:
     ).orderBy("customer_state", "dominant_category")
 
 
+def _column_names(categories: list[str]) -> list[str]:
+    """Names for columns, unique without regard to case and distinct from ``customer_state``."""
+    taken = {"customer_state"} | {c.lower() for c in categories}
+    used: set[str] = {"customer_state"}
+    names = []
+    for category in categories:
+        name, n = category, 2
+        while name.lower() in used or (name != category and name.lower() in taken):
+            name, n = f"{category}_{n}", n + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def state_category_pivot(reconciled: DataFrame) -> DataFrame:
     """The cross-tab for display: one row per state, one column per category, zeros in gaps.
 
     A DataFrame's columns must be known when it is planned, so the category list is
     read first, from the grid's non-empty cells (at most states times categories rows,
-    never orders; the width is checked against a limit). The cells are cached, so the
-    job that lists categories fills the cache and the pivot reads it: the
-    reconciliation runs once. A lost cache block is recomputed from lineage. Columns are
-    pivoted by position and renamed afterwards, so categories that differ only in case
-    never collide under case-insensitive name resolution.
+    never orders). The cells are written out once, so the reconciliation runs once.
+
+    Table formats compare column names without regard to case. Of categories that differ
+    only in case, the first in code-point order keeps its name and the others get a number
+    (``lar_kids_2``). Each column's metadata holds its category, which ``melt`` restores.
     """
-    grid = _grid_cells(reconciled).persist(StorageLevel.MEMORY_AND_DISK)
+    grid = materialize(_grid_cells(reconciled), "cross-tab-cells")
     cats = [
         r[0]
-        for r in grid.select("dominant_category").distinct().orderBy("dominant_category")
-        .limit(MAX_GRID_CATEGORIES + 1)
-        .collect()
+        for r in grid.select("dominant_category").distinct().orderBy("dominant_category").collect()
     ]
-    if len(cats) > MAX_GRID_CATEGORIES:
-        raise PipelineError(f"more than {MAX_GRID_CATEGORIES} categories; the cross-tab would be too wide")
     if not cats:
         return grid.select("customer_state").distinct()
     cat_array = F.array(*[F.lit(c) for c in cats])
@@ -244,7 +253,10 @@ def state_category_pivot(reconciled: DataFrame) -> DataFrame:
     wide = indexed.groupBy("customer_state").pivot("_idx", list(range(len(cats)))).agg(F.first("revenue"))
     return wide.select(
         "customer_state",
-        *[F.coalesce(F.col(str(i)), zero_revenue()).cast(REVENUE_TYPE).alias(c) for i, c in enumerate(cats)],
+        *[
+            F.coalesce(F.col(str(i)), zero_revenue()).cast(REVENUE_TYPE).alias(name, metadata={CATEGORY_KEY: c})
+            for i, (name, c) in enumerate(zip(_column_names(cats), cats))
+        ],
     ).orderBy("customer_state")
 
 
@@ -361,13 +373,13 @@ def melt(wide: DataFrame, ids: list[str], value_name: str = "value", variable_na
     """Wide to long: one row per id row and non-id column, a projection with no shuffle.
 
     Value columns are renamed by position before unpivoting, so column names that differ
-    only in case (as category names can) stay distinct variables.
+    only in case stay distinct variables. A cross-tab's columns melt to their categories.
     """
     values = [c for c in wide.columns if c not in ids]
     if not values:
         return wide.select(*ids, F.lit(None).cast("string").alias(variable_name), F.lit(None).alias(value_name))
     positional = wide.toDF(*[c if c in ids else f"_v{values.index(c)}" for c in wide.columns])
     long = positional.unpivot(ids, [f"_v{i}" for i in range(len(values))], "_var", value_name)
-    names = F.array(*[F.lit(v) for v in values])
+    names = F.array(*[F.lit(wide.schema[v].metadata.get(CATEGORY_KEY, v)) for v in values])
     idx = F.substring("_var", 3, 10).cast("int") + 1
     return long.select(*ids, F.element_at(names, idx).alias(variable_name), value_name)

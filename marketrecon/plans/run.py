@@ -109,11 +109,12 @@ def read_inputs(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> di
     """
     if fmt == "parquet":
         raws = {spec.name: read_export(spark, input_dir, spec) for spec in EXPORTS}
-        validate_sources(raws)
-        return raws
-    if fmt != "csv":
+    elif fmt == "csv":
+        raws = {
+            spec.name: read_csv_export(spark, csv_export_path(input_dir, spec.name), name=spec.name) for spec in EXPORTS
+        }
+    else:
         raise ValueError(f"unsupported input format: {fmt}")
-    raws = {spec.name: read_csv_export(spark, csv_export_path(input_dir, spec.name), name=spec.name) for spec in EXPORTS}
     validate_sources(raws)
     return {spec.name: conform_export(raws[spec.name], spec) for spec in EXPORTS}
 

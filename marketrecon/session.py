@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,8 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When no
-    folder is configured, as in a bare local session, a fresh local folder is created
-    and registered as the context's checkpoint directory for the rest of the session.
+    folder is configured, a local session gets a fresh local folder for its lifetime. On a
+    cluster that is an error, since executors would each write to a disk of their own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -48,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketrecon-"))
     return sc.getCheckpointDir().rstrip("/")
 

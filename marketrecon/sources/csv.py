@@ -6,7 +6,8 @@ field is the empty string. Columns bind by header name: the result's columns are
 selected by name, so files whose columns come in another order read the same.
 
 Spark takes the header of a folder's first file for all of its files, so every file of
-one folder must share a column order. Quoted values spanning lines need
+one folder must share a column order; reading one that does not is an error. ``mode`` is
+``FAILFAST`` to refuse lines with too many or too few fields. Quoted values spanning lines need
 ``multi_line=True``, which makes each file a single split.
 """
 
@@ -25,7 +26,7 @@ from marketrecon.errors import SchemaMismatchError, SourceReadError
 _NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 
 
-def csv_reader_options(multi_line: bool = False) -> dict[str, str]:
+def csv_reader_options(multi_line: bool = False, mode: str = "PERMISSIVE") -> dict[str, str]:
     return {
         "header": "true",
         "inferSchema": "false",
@@ -36,7 +37,8 @@ def csv_reader_options(multi_line: bool = False) -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "multiLine": "true" if multi_line else "false",
-        "mode": "PERMISSIVE",
+        "mode": mode,
+        "enforceSchema": "false",
         "encoding": "UTF-8",
     }
 
@@ -47,6 +49,7 @@ def read_csv_export(
     columns: Sequence[str] | None = None,
     name: str | None = None,
     multi_line: bool = False,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Read a headered CSV file or folder as text; ``columns`` are selected by name.
 
@@ -54,7 +57,7 @@ def read_csv_export(
     SchemaMismatchError naming the source (``name``, default the path).
     """
     try:
-        df = spark.read.options(**csv_reader_options(multi_line)).csv(path)
+        df = spark.read.options(**csv_reader_options(multi_line, mode)).csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise SourceReadError(path) from exc

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from marketrecon.plans.common import reconciled
 from marketrecon.operators import summaries as S
 from marketrecon.operators.reconcile import RECONCILED_COLUMNS
 
@@ -50,7 +51,7 @@ def test_grid_keeps_case_variants_apart(spark):
         ("SP", "lar_kids", Decimal("2.00")),
     ]
     wide = S.state_category_pivot(rec)
-    assert wide.columns == ["customer_state", "Lar_Kids", "lar_kids"]
+    assert wide.columns == ["customer_state", "Lar_Kids", "lar_kids_2"]
     top = [tuple(r) for r in S.top_categories_by_state(S.state_category_revenue(rec)).collect()]
     assert sorted(top) == [("RJ", 1, "lar_kids", Decimal("4.00")), ("SP", 1, "lar_kids", Decimal("2.00")), ("SP", 2, "Lar_Kids", Decimal("1.00"))]
 
@@ -91,3 +92,11 @@ def test_melting_the_cross_tab_gives_the_long_grid(spark, sf001):
     grid = S.state_category_revenue(rec)
     assert long.select(*grid.columns).exceptAll(grid).count() == 0
     assert grid.exceptAll(long.select(*grid.columns)).count() == 0
+
+
+def test_saved_cross_tab_melts_to_the_long_grid(spark, sf01, tmp_path):
+    rec = reconciled(spark, sf01)
+    S.state_category_pivot(rec).write.parquet(f"{tmp_path}/wide")
+    long = S.melt(spark.read.parquet(f"{tmp_path}/wide"), ["customer_state"], "revenue", "dominant_category")
+    expected = S.state_category_revenue(rec).select(long.columns)
+    assert long.exceptAll(expected).count() == 0 and expected.exceptAll(long).count() == 0
