@@ -197,7 +197,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_id",
         F.regexp_extract(F.col("metadata.block").cast("string"), r"page-id: (-?\d+)", 1).cast("bigint").alias("page_id"),
         F.col("response.type").alias("record_type"),
-        F.col("response.refers_to").alias("refers"),
+        # A response stands for itself, so that no one key gathers all of them.
+        F.coalesce("response.refers_to", "record_id").alias("refers"),
         F.col("response.payload_digest").alias("known"),
         _http("header").cast("string").alias("header"),
         _http("payload").alias("payload"),
@@ -213,6 +214,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "refers",
     )
     names = pages.where(stored).select(F.col("record_id").alias("refers"), F.col("page_id").alias("refers_to"))
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("refers_to")).alias("refers_to")
     return pages.join(names, "refers", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to
     )
