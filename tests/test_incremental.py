@@ -51,3 +51,15 @@ def test_incremental_equals_full_after_each_step(spark, sf001, tmp_path):
     assert _same(current_reconciled(spark, root), reconciliation.reconcile_orders(spark, sf001))
     expected = reconciliation.reconciliation_stats(spark, sf001).first().asDict()
     assert current_stats(spark, root).first().asDict() == expected
+
+
+def test_half_landed_batch_does_not_count(spark, sf001, tmp_path):
+    root = str(tmp_path / "half")
+    raws = {spec.name: read_export(spark, sf001, spec) for spec in EXPORTS}
+    land(spark, root, "b0", {name: df for name, df in raws.items() if name != "payment_export"})
+    refresh(spark, root)
+    land(spark, root, "b0", raws)
+    refresh(spark, root)
+    assert _same(current_reconciled(spark, root), reconciliation.reconcile_orders(spark, sf001))
+    expected = reconciliation.reconciliation_stats(spark, sf001).first().asDict()
+    assert current_stats(spark, root).first().asDict() == expected
