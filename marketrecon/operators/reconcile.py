@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketrecon.operators.rollups import dominant_category, item_rollup, payment_rollup
+from marketrecon.operators.versions import customer_versions, resolve_duplicates
 
 ORDER_COLUMNS: tuple[str, ...] = (
     "order_id",
@@ -99,6 +100,23 @@ def reconcile_orders(
     return reconcile(orders, items, payments, customers, products).reconciled
 
 
+def reconcile_latest(
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+) -> DataFrame:
+    """The reconciled table with each order once: its newest snapshot and newest customer version."""
+    return reconcile_orders(resolve_duplicates(orders), items, payments, customer_versions(customers), products)
+
+
+def paid_latest_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders of :func:`reconcile_latest` with their rollups, without customer and category."""
+    annotated = annotate_orders(resolve_duplicates(orders), items, payments)
+    return annotated.where(F.col("total_price").isNotNull() & F.col("total_paid").isNotNull())
+
+
 STATS_COLUMNS: tuple[str, ...] = (
     "orders_in",
     "order_items_in",

@@ -383,3 +383,25 @@ def melt(wide: DataFrame, ids: list[str], value_name: str = "value", variable_na
     names = F.array(*[F.lit(wide.schema[v].metadata.get(CATEGORY_KEY, v)) for v in values])
     idx = F.substring("_var", 3, 10).cast("int") + 1
     return long.select(*ids, F.element_at(names, idx).alias(variable_name), value_name)
+
+
+def buyer_cohorts(latest: DataFrame) -> DataFrame:
+    """Persons by the month of their first purchase: how many buy again in later months.
+
+    ``latest`` holds each order once. Orders are totalled per person and month first.
+    """
+    monthly = (
+        latest.where("customer_unique_id is not null and order_purchase_timestamp is not null")
+        .groupBy("customer_unique_id", month_start("order_purchase_timestamp").alias("month"))
+        .agg(F.count("*").alias("n_orders"), F.sum("total_paid").alias("revenue"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+    )
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = monthly.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("n_buyers"),
+        F.sum("n_orders").alias("n_orders"),
+        F.sum("revenue").cast(REVENUE_TYPE).alias("revenue"),
+    )
+    # Every person of a cohort buys in its first month, so the first month has the most.
+    size = F.max("n_buyers").over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("retention", F.col("n_buyers") / size)

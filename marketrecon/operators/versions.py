@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,3 +75,31 @@ def order_status_history(cleaned_orders: DataFrame) -> DataFrame:
         "last_exported_at",
         F.element_at(statuses, -1).alias("final_status"),
     )
+
+
+def replaced_rows(df: DataFrame, latest: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` with a key that a newer row in ``latest`` replaced, copies included."""
+    return df.where(F.col(key).isNotNull()).exceptAll(latest.select(*df.columns))
+
+
+def customer_history(customers: DataFrame) -> DataFrame:
+    """Dated versions of each account: a new one whenever person, zip code, city or state changes.
+
+    Of rows exported at the same time only the one :func:`customer_versions` prefers counts.
+    ``valid_to`` is the next version's ``valid_from``, null for the current version.
+    """
+    values = CUSTOMER_TIE_COLUMNS[1:]
+    exports = (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "exported_at")
+        .agg(F.max(F.struct(*values)).alias("now"))
+    )
+    by_time = Window.partitionBy("customer_id").orderBy("exported_at")
+    versions = exports.withColumn("before", F.lag("now").over(by_time)).where(~F.col("now").eqNullSafe(F.col("before")))
+    return versions.withColumn("valid_to", F.lead("exported_at").over(by_time)).select(
+        "customer_id",
+        *[F.col(f"now.{c}").alias(c) for c in values],
+        F.col("exported_at").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )

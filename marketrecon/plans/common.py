@@ -78,6 +78,13 @@ def load_frames(raws: dict[str, DataFrame], spark: SparkSession | None = None) -
     return Loaded(spark or any_df.sparkSession, "", raws)
 
 
+def already_loaded(spark: SparkSession, frames: dict[str, DataFrame]) -> Loaded:
+    """Cleaned sources that were written earlier, keyed by export name."""
+    out = Loaded(spark, "")
+    out.orders, out.items, out.payments, out.customers, out.products = (frames[spec.name] for spec in EXPORTS)
+    return out
+
+
 def load_all(spark: SparkSession, input_dir: str) -> Loaded:
     return Loaded(spark, input_dir)
 

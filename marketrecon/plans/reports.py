@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketrecon.operators import payments
 from marketrecon.operators import summaries as S
 from marketrecon.operators.lookup import translate_categories as _translate
 from marketrecon.operators.lookup import untranslated_categories as _untranslated
-from marketrecon.plans.common import reconciled, translation
+from marketrecon.operators.reconcile import paid_latest_orders
+from marketrecon.operators.versions import customer_versions
+from marketrecon.plans.common import load_all, reconciled, translation
 from marketrecon.plans.loading import load_order_items as _items
 from marketrecon.plans.loading import load_orders as _orders
 from marketrecon.plans.loading import load_payments as _payments
@@ -192,3 +195,22 @@ def seller_mismatch_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     return per_seller.withColumn(
         "mismatch_share", F.col("n_mismatched").cast("double") / F.col("n_snapshots").cast("double")
     )
+
+
+def buyer_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For persons who first bought in the same month: buyers, orders and revenue of later months."""
+    s = load_all(spark, input_dir)
+    persons = customer_versions(s.customers).select("customer_id", "customer_unique_id")
+    return S.buyer_cohorts(paid_latest_orders(s.orders, s.items, s.payments).join(persons, "customer_id"))
+
+
+def line_payments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lines of reconciled orders with their part of the amount paid."""
+    s = load_all(spark, input_dir)
+    return payments.line_payments(s.orders, s.items, s.payments)
+
+
+def payment_gap_by_installments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often and how far orders are underpaid, by payment type and installments."""
+    s = load_all(spark, input_dir)
+    return payments.payment_gap_by_installments(s.orders, s.items, s.payments)

@@ -1,13 +1,19 @@
 """The batch job: validate, load, reconcile and publish, from an input to an output folder.
 
-Layout of the output folder:
+Each run writes a new version folder ``v=<number>`` under the output folder and commits it
+last. A run that fails midway leaves the earlier versions complete, and readers, who ask
+:func:`published` for the newest committed version, never see its tables. A version holds
 
 * ``cleaned/<export>``       -- each export after its loader (orders with every status)
 * ``annotated``              -- loaded orders with their item and payment rollups
-* ``reconciled``             -- the reconciled table (replaced on every run)
+* ``reconciled``             -- the reconciled table
 * ``quality_report``         -- volumes, outcome and duplicates as (section, metric, value)
+* ``rejected_rows``          -- rows that cleaning or reconciliation dropped, with reasons
+* ``cleaning_audit``         -- missing values per column before and after cleaning
 * ``monthly_volume``         -- orders and revenue per month, gaps filled
 * ``state_category_revenue`` -- the state-by-category grid in long form
+* ``replaced/<export>``      -- with ``latest_only``: order snapshots and customer versions
+  that a newer one replaced
 
 Every stage reads what the previous stage wrote, so each expensive step (deduplication,
 rollups, joins) runs once, lineage stays short, and a lost executor costs only the
@@ -36,7 +42,10 @@ from marketrecon.operators.loaders import (
 )
 from marketrecon.operators.reconcile import annotate_orders, finish_reconciliation, pct_kept_value
 from marketrecon.operators.summaries import monthly_volume, state_category_revenue
-from marketrecon.errors import PipelineError
+from marketrecon.operators.versions import customer_versions, replaced_rows, resolve_duplicates
+from marketrecon.plans.common import already_loaded
+from marketrecon.plans.quality import audit, rejections
+from marketrecon.errors import PipelineError, SourceReadError
 from marketrecon.session import build_session, work_dir
 from marketrecon.sources.exports import (
     CUSTOMER_EXPORT,
@@ -52,6 +61,7 @@ from marketrecon.sources.exports import (
 from marketrecon.sources.csv import read_csv_export
 from marketrecon.sources.schema import validate_sources
 from marketrecon.sources.sinks import read_back, write_table
+from marketrecon.sources.storage import commit_version, latest_version, new_version, version_dir
 
 log = logging.getLogger("marketrecon")
 
@@ -119,10 +129,25 @@ def read_inputs(spark: SparkSession, input_dir: str, fmt: str = "parquet") -> di
     return {spec.name: conform_export(raws[spec.name], spec) for spec in EXPORTS}
 
 
-def run_reconciliation(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> RunResult:
-    """Run the whole job. Fails before writing anything if an export or column is missing."""
+def published(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the newest complete run in an output folder."""
+    version = latest_version(spark, output_dir)
+    if version is None:
+        raise SourceReadError(output_dir, "no complete run in this folder")
+    return version_dir(output_dir, version)
+
+
+def run_reconciliation(
+    spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet", latest_only: bool = False
+) -> RunResult:
+    """Run the whole job. Fails before writing anything if an export or column is missing.
+
+    With ``latest_only`` the reconciled table holds each order once, from its newest snapshot
+    and its customer's newest version, so reports count its revenue once.
+    """
     raws = read_inputs(spark, input_dir, fmt)
-    out = output_dir.rstrip("/")
+    version = new_version(spark, output_dir)
+    out = version_dir(output_dir, version)
     rows_read = _raw_counts(raws)
 
     kept: dict[str, int] = {}
@@ -148,9 +173,17 @@ def run_reconciliation(spark: SparkSession, input_dir: str, output_dir: str, fmt
     )
     annotated = read_back(spark, f"{out}/annotated")
 
+    chosen, customers = annotated, cleaned[CUSTOMER_EXPORT.name]
+    if latest_only:
+        chosen, customers = resolve_duplicates(annotated), customer_versions(customers)
+        write_table(replaced_rows(orders, chosen, "order_id"), f"{out}/replaced/{ORDER_EXPORT.name}")
+        write_table(
+            replaced_rows(cleaned[CUSTOMER_EXPORT.name], customers, "customer_id"),
+            f"{out}/replaced/{CUSTOMER_EXPORT.name}",
+        )
     reconciled_path = f"{out}/reconciled"
     after = _write_observed(
-        finish_reconciliation(annotated, items, cleaned[CUSTOMER_EXPORT.name], cleaned[PRODUCT_EXPORT.name]),
+        finish_reconciliation(chosen, items, customers, cleaned[PRODUCT_EXPORT.name]),
         reconciled_path,
         "reconciled",
         rows=rows,
@@ -175,8 +208,12 @@ def run_reconciliation(spark: SparkSession, input_dir: str, output_dir: str, fmt
         ]
     )
     write_table(spark.createDataFrame(_quality_rows(stats, duplicates), schema), f"{out}/quality_report")
+    loaded = cleaned | {ORDER_EXPORT.name: orders}
+    write_table(rejections(raws, already_loaded(spark, loaded), annotated), f"{out}/rejected_rows")
+    write_table(audit(raws, loaded), f"{out}/cleaning_audit")
     write_table(monthly_volume(reconciled), f"{out}/monthly_volume")
     write_table(state_category_revenue(reconciled), f"{out}/state_category_revenue")
+    commit_version(spark, output_dir, version)
     log.info("wrote %d reconciled rows to %s", stats["orders_after_join"], reconciled_path)
     return RunResult(out, int(stats["orders_after_join"]), stats)
 
@@ -192,17 +229,25 @@ def reconcile_run(spark: SparkSession, input_dir: str, output_dir: str | None =
     return read_back(spark, f"{result.output_dir}/reconciled")
 
 
+def reconcile_latest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the job with each order once and return the reconciled table."""
+    target = output_dir or work_dir(spark, "reconcile-latest")
+    result = run_reconciliation(spark, input_dir, target, latest_only=True)
+    return read_back(spark, f"{result.output_dir}/reconciled")
+
+
 def main(argv: list[str] | None = None) -> int:
-    """Command line: ``python -m marketrecon.plans.run --input DIR --output DIR [--format csv]``."""
+    """Command line: ``python -m marketrecon.plans.run --input DIR --output DIR [--format csv] [--latest-only]``."""
     parser = argparse.ArgumentParser(description="Reconcile a folder of exports into an output folder.")
     parser.add_argument("--input", required=True, help="folder holding the five exports")
     parser.add_argument("--output", required=True, help="folder for the reconciled and report tables")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="export file format")
+    parser.add_argument("--latest-only", action="store_true", help="reconcile each order once, from its newest snapshot")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session()
     try:
-        result = run_reconciliation(spark, args.input, args.output, fmt=args.format)
+        result = run_reconciliation(spark, args.input, args.output, fmt=args.format, latest_only=args.latest_only)
     except PipelineError as exc:
         log.error("%s", exc)
         return 1

@@ -7,8 +7,8 @@ import os
 import pytest
 
 from marketrecon.errors import MultipleSchemaErrors, SchemaMismatchError, SourceReadError
-from marketrecon.plans import reconciliation, reports
-from marketrecon.plans.run import run_reconciliation
+from marketrecon.plans import history, loading, quality, reconciliation, reports, run
+from marketrecon.plans.run import published, run_reconciliation
 from marketrecon.sources.exports import EXPORTS
 
 
@@ -19,20 +19,56 @@ def _same(a, b):
 def test_outputs_equal_queries_and_rerun_is_identical(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     first = run_reconciliation(spark, sf001, out)
-    rec = spark.read.parquet(f"{out}/reconciled")
+    done = first.output_dir
+    assert done == published(spark, out)
+    rec = spark.read.parquet(f"{done}/reconciled")
     assert _same(rec, reconciliation.reconcile_orders(spark, sf001))
     assert first.reconciled_rows == rec.count()
-    assert _same(spark.read.parquet(f"{out}/quality_report"), reconciliation.quality_report(spark, sf001))
-    assert _same(spark.read.parquet(f"{out}/monthly_volume"), reports.monthly_volume(spark, sf001))
-    assert _same(spark.read.parquet(f"{out}/state_category_revenue"), reports.state_category_revenue(spark, sf001))
-    snapshot = spark.read.parquet(f"{out}/reconciled").collect()
+    assert _same(spark.read.parquet(f"{done}/quality_report"), reconciliation.quality_report(spark, sf001))
+    assert _same(spark.read.parquet(f"{done}/monthly_volume"), reports.monthly_volume(spark, sf001))
+    assert _same(spark.read.parquet(f"{done}/state_category_revenue"), reports.state_category_revenue(spark, sf001))
+    assert _same(spark.read.parquet(f"{done}/rejected_rows"), quality.rejected_rows(spark, sf001))
+    assert _same(spark.read.parquet(f"{done}/cleaning_audit"), quality.cleaning_audit(spark, sf001))
+    snapshot = spark.read.parquet(f"{done}/reconciled").collect()
     second = run_reconciliation(spark, sf001, out)
-    assert second.stats == first.stats
-    assert sorted(map(tuple, spark.read.parquet(f"{out}/reconciled").collect()), key=str) == sorted(
+    assert second.stats == first.stats and published(spark, out) == second.output_dir != done
+    assert sorted(map(tuple, spark.read.parquet(f"{second.output_dir}/reconciled").collect()), key=str) == sorted(
         map(tuple, snapshot), key=str
     )
 
 
+def test_failure_midway_leaves_the_earlier_output(spark, sf001, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    first = run_reconciliation(spark, sf001, out)
+    before = reconciliation.reconcile_orders(spark, sf001)
+
+    def fail(_):
+        raise RuntimeError("made to fail by the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(run, "monthly_volume", fail)
+        with pytest.raises(RuntimeError):
+            run_reconciliation(spark, sf001, out)
+    assert published(spark, out) == first.output_dir
+    assert _same(spark.read.parquet(f"{first.output_dir}/reconciled"), before)
+    assert run_reconciliation(spark, sf001, out).output_dir.endswith("v=00000003")
+
+
+def test_latest_only_counts_each_order_once(spark, odd, tmp_path):
+    out = str(tmp_path / "out")
+    latest = run.reconcile_latest(spark, odd, out)
+    every = reconciliation.reconcile_orders(spark, odd)
+    assert latest.count() == latest.select("order_id").distinct().count() == every.select("order_id").distinct().count()
+    assert latest.exceptAll(every).isEmpty()
+    orders, customers = loading.load_orders(spark, odd), loading.load_customers(spark, odd)
+    for name, rows, newest, key in (
+        ("order_export", orders, history.resolve_duplicates(spark, odd), "order_id"),
+        ("customer_export", customers, history.customer_versions(spark, odd), "customer_id"),
+    ):
+        replaced = spark.read.parquet(f"{published(spark, out)}/replaced/{name}")
+        assert _same(replaced.union(newest), rows.where(f"{key} is not null"))
+
+
 def _link_inputs(spark, sf001, folder, skip=()):
     os.makedirs(folder, exist_ok=True)
     for spec in EXPORTS:
@@ -102,7 +138,7 @@ def test_hand_worked_case_from_csv_to_parquet(spark, tmp_path):
     rows = {
         r["order_id"]: (r["total_price"], r["total_freight"], r["n_items"], r["total_paid"], r["payment_type"],
                         r["customer_city"], r["customer_state"], r["dominant_category"])
-        for r in spark.read.parquet(f"{out}/reconciled").collect()
+        for r in spark.read.parquet(f"{result.output_dir}/reconciled").collect()
     }
     assert rows == {
         "o1": (D("30.00"), D("-3.00"), 2, D("27.00"), "voucher", "belo horizonte", "MG", "beauty"),
@@ -114,18 +150,18 @@ def test_hand_worked_case_from_csv_to_parquet(spark, tmp_path):
         "orders_in": 7, "order_items_in": 8, "payments_in": 9, "orders_after_join": 4,
         "orders_dropped_no_items": 2, "orders_dropped_no_payment": 2, "pct_kept": 57.1,
     }
-    monthly = sorted(tuple(r) for r in spark.read.parquet(f"{out}/monthly_volume").collect())
+    monthly = sorted(tuple(r) for r in spark.read.parquet(f"{result.output_dir}/monthly_volume").collect())
     assert monthly == [
         (dt.date(2024, 1, 1), 1, D("27.00")),
         (dt.date(2024, 2, 1), 0, D("0.00")),
         (dt.date(2024, 3, 1), 2, D("9.00")),
     ]
-    grid = sorted(tuple(r) for r in spark.read.parquet(f"{out}/state_category_revenue").collect())
+    grid = sorted(tuple(r) for r in spark.read.parquet(f"{result.output_dir}/state_category_revenue").collect())
     assert grid == [
         ("MG", "beauty", D("27.00")), ("MG", "toys", D("44.00")), ("MG", "uncategorized", D("0.00")),
         ("UNKNOWN", "beauty", D("0.00")), ("UNKNOWN", "toys", D("0.00")), ("UNKNOWN", "uncategorized", D("8.00")),
     ]
-    dups = {r["metric"]: r["value"] for r in spark.read.parquet(f"{out}/quality_report").collect() if r["section"] == "duplicates"}
+    dups = {r["metric"]: r["value"] for r in spark.read.parquet(f"{result.output_dir}/quality_report").collect() if r["section"] == "duplicates"}
     assert dups == {"order_export": 1.0, "item_export": 1.0, "payment_export": 0.0, "customer_export": 0.0, "product_export": 0.0}
 
 
@@ -146,6 +182,6 @@ def test_command_line_exit_codes(spark, sf001, tmp_path):
 
     out = tmp_path / "out"
     assert main(["--input", sf001, "--output", str(out)]) == 0
-    assert (out / "reconciled").exists() and (out / "quality_report").exists()
+    assert (out / "v=00000001" / "reconciled").exists() and (out / "v=00000001" / "_COMMITTED").exists()
     assert main(["--input", str(tmp_path / "empty"), "--output", str(tmp_path / "out2")]) == 1
     assert not (tmp_path / "out2").exists()
