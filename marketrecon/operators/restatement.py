@@ -68,10 +68,10 @@ def revenue_restatement(months: DataFrame, orders: DataFrame, items: DataFrame,
         *place,
         F.when(F.col("has_lines") & F.col("paid").isNotNull(), F.struct("snapshot.month", F.lit(1).alias("n"), "paid")).alias("now"),
     )
-    before = F.lag("now").over(by_time)
-    undone = F.struct(before["month"].alias("month"), (-before["n"]).alias("n"), (-before["paid"]).cast(REVENUE_TYPE).alias("paid"))
+    undone = F.expr(f"struct(before.month, -before.n as n, cast(-before.paid as {REVENUE_TYPE}) as paid)")
     changes = (
-        states.select("export_month", F.explode(F.array("now", undone)).alias("c"))
+        states.withColumn("before", F.lag("now").over(by_time))
+        .select("export_month", F.explode(F.array("now", undone)).alias("c"))
         .where("c.month is not null")
         .groupBy(F.col("c.month").alias("purchase_month"), "export_month")
         .agg(F.sum("c.n").alias("n"), F.sum("c.paid").alias("paid"))
