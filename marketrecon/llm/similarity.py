@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketrecon.llm.uniqueness import range_bits, values_found_once
@@ -161,17 +161,21 @@ def _compare(texts: pa.Table, pivots: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), _LINK.types)], schema=_LINK) if rows else _LINK.empty_table()
 
 
+def _numbered(count: str) -> Column:
+    """One row for each number below ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _links(members: DataFrame, pivots: DataFrame) -> DataFrame:
     """Compare the pivots of each region with its members, slice by slice and block by block."""
     sized = members.groupBy("region").agg(F.ceil(F.count("*") / _SLICE).cast("int").alias("slices"))
     blocks = pivots.groupBy("region").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     plan = sized.join(blocks, "region")
-    every = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
     texts = members.join(plan, "region").select(
-        "*", F.pmod(F.xxhash64("id"), "slices").cast("int").alias("slice"), every("blocks").alias("block")
+        "*", F.pmod(F.xxhash64("id"), "slices").cast("int").alias("slice"), _numbered("blocks").alias("block")
     )
     against = pivots.join(plan, "region").select(
-        "*", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), every("slices").alias("slice")
+        "*", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), _numbered("slices").alias("slice")
     )
     place = ["region", "slice", "block"]
     # Both sides stem from one table; aliases tell their columns apart.
