@@ -43,7 +43,7 @@ _TEXT_RANGE = 128 << 20
 _SLICE, _BLOCK, _PIVOTS, _GROWTH = 4000, 256, 64, 4
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 100_000
 _hashes: dict[bytes, int] = {}
 
 

@@ -87,7 +87,7 @@ def _alone(table: pa.Table) -> pa.Table:
 
 
 def values_found_once(
-    rows: DataFrame, values: Callable[[dict], np.ndarray], range_bits: int, batch_values: int = 2_000_000
+    rows: DataFrame, values: Callable[[dict], np.ndarray], range_bits: int, batch_values: int = 1_000_000
 ) -> DataFrame:
     """(``key``, ``once``): the values of each key of ``rows`` that occur nowhere else.
 
