@@ -12,13 +12,13 @@ ascending ids. Files are written and read by Spark and can be in any store.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -152,10 +152,9 @@ class Encoder:
 
     Such tokenizers start a new piece at a single space between other characters, so pieces can
     be encoded alone. Texts with other runs of white space that include a space are encoded whole.
+    Each distinct piece of a batch is looked up once, and numpy lays its ids wherever it stands.
     """
 
-    _RUN = re.compile(r" \s|\s ")
-
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
@@ -163,18 +162,36 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, list[int]] = {}
 
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = []
-        for text in texts:
-            first, *rest = [text] if self._RUN.search(text) else text.split(" ")
-            split.append([first, *[" " + piece for piece in rest]])
+    def _ids(self, pieces: list[str]) -> list[list[int]]:
         if len(self._known) > _KNOWN_PIECES:
             self._known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, (e.ids for e in self._tokenizer.encode_batch(new, add_special_tokens=False))))
-        for pieces in split:
-            ids = chain.from_iterable(map(self._known.__getitem__, pieces))
-            yield np.fromiter(chain(ids, (END_ID,)), np.uint32)
+        new = list(set(pieces).difference(self._known))
+        self._known.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [self._known[p] for p in pieces]
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.split_pattern(texts, " ")
+        edges = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64)])
+        words = split.flatten().dictionary_encode()
+        codes, distinct = words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist()
+
+        # A space beside an empty word, or one with white space at an end, may be in a longer run.
+        loose = np.array([not w or w[0].isspace() or w[-1].isspace() for w in distinct], bool)
+        whole = np.logical_or.reduceat(loose[codes], edges[:-1])
+        firsts = [
+            texts[i].as_py() if alone else distinct[code] for i, (alone, code) in enumerate(zip(whole, codes[edges[:-1]]))
+        ]
+        pieces = self._ids([" " + w for w in distinct]) + self._ids(firsts) + [[]]
+        codes[np.repeat(whole, np.diff(edges))] = len(pieces) - 1
+        codes[edges[:-1]] = len(distinct) + np.arange(len(firsts))
+
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ids = np.fromiter(chain.from_iterable(pieces), np.uint32, sizes.sum())
+        starts, taken = np.cumsum(sizes) - sizes, sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        out = ids[np.repeat(starts[codes] - ends[:-1], taken) + np.arange(ends[-1])]
+        for a, b in zip(ends[edges[:-1]], ends[edges[1:]]):
+            yield np.append(out[a:b], np.uint32(END_ID))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> None:
@@ -198,7 +215,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                for doc, tokens in zip(part["id"].to_pylist(), encoder(part["text"].to_pylist())):
+                for doc, tokens in zip(part["id"].to_pylist(), encoder(part["text"])):
                     ids.append(doc)
                     arrays.append(tokens)
                     held += len(tokens)
