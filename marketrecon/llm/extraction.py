@@ -32,12 +32,18 @@ TRAINING_PAGES = 256
 _PATH, _WORDS, _HIDDEN = 96, 32, 12
 _SIZE = _PATH + _WORDS + 3
 
-_HIDDEN_TAGS = frozenset("head script style noscript template svg math iframe object select textarea button".split())
+_HIDDEN_TAGS = frozenset("head script style noscript template svg iframe object select textarea button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var br img wbr".split()
+    "strong sub sup time tt u var br img wbr "
+    "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+    "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split()
 )
+#: Inline elements that stand apart from the text before them.
+_SPACED = frozenset("br annotation annotation-xml mtd".split())
+#: Any other element ends a head that was left open, and so does text.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 _CLOSED_BY_NEXT = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CONTENT = frozenset(("article", "main"))
 _OTHER = frozenset(
@@ -69,8 +75,14 @@ class _Blocks(HTMLParser):
         self._hidden -= tag in _HIDDEN_TAGS
         self._in_link -= tag == "a"
 
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._pop()
+
     def handle_starttag(self, tag, attrs):
-        if tag == "br":
+        if tag not in _IN_HEAD:
+            self._end_head()
+        if tag in _SPACED and self._text:
             self._text.append(" ")
         if tag not in _INLINE:
             self._end_block()
@@ -96,6 +108,8 @@ class _Blocks(HTMLParser):
             self._pop()
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self._hidden:
             if not self._text:
                 self._path = tuple(x for tag, names in self._open if tag not in _INLINE for x in names)

@@ -29,6 +29,21 @@ def test_blocks_of_odd_markup():
     assert extraction.page_blocks("") == []
 
 
+def test_an_open_head_ends_where_the_body_starts():
+    head = '<html><head><meta charset="utf-8"><title>t</title><style>s</style>\n'
+    for body in ("<body><p>a</p>", "<p>a</p>", "<b>a</b>", "a", "</head><body>a"):
+        assert [text for _, text, _ in extraction.page_blocks(head + body + "<p>b</p>")] == ["a", "b"]
+    assert extraction.page_blocks(head + "<template><p>x</p></template><noscript><p>y</p></noscript></head>") == []
+
+
+def test_formulas_stay_in_their_sentence():
+    html = (
+        "<article><p>so <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>"
+        '<annotation encoding="application/x-tex">x=2</annotation></semantics></math> holds</p></article>'
+    )
+    assert extraction.page_blocks(html) == [(("article", "p"), "so x=2 x=2 holds", 0)]
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(1)
     model = extraction.Labeller(3)
