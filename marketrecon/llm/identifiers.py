@@ -8,6 +8,9 @@ share of its strings that are known or trusted, a string by its patterns. String
 patterns extract are identifiers too. Patterns and strings are counted before they are joined,
 so a frequent one is a single row.
 
+A trusted context extracts any word that follows it, of digits or letters alone too. The words
+after a context are looked up in the texts only once its other strings speak for it.
+
 Everything is built-in functions. Spans are in characters, the end excluded.
 """
 
@@ -18,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketrecon.llm.words import documents, text_or_empty
+from marketrecon.llm.words import documents, text_key, text_or_empty
 from marketrecon.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,6 +41,14 @@ _PATTERNS = {
 #: A text without this has no match.
 _HINTS = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9][ -]?[0-9]", "phone": "[+][0-9]", "key": "[0-9][A-Za-z]|[A-Za-z][0-9]"}
 _SEED_KEY = "^(?:[0-9a-f]{16,}|[A-Z0-9]{16,})$"
+#: What separates a word from its context; a context's length at most; one context and the word after it.
+_BREAK, _CONTEXT = r"\s\"'<>=:,;()\[\]{}", 24
+_WORD = rf"[^{_BREAK}]*[\p{{L}}\p{{N}}]"
+# Numbers written with spaces are matched as a whole by their own formats, so their first part is no word.
+_SPACED = r"\+[0-9][ ().0-9-]{8}|(?=[0-9-]*[0-9] [0-9])[0-9](?:[ -]?[0-9]){13}"
+_FOLLOWED = rf"(?<![^{_BREAK}])([^{_BREAK}]++[{_BREAK}]++)(?!{_SPACED})(?=({_WORD}))"
+#: One in so many texts is searched first, which rules out the contexts of ordinary words.
+_FIRST = 64
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -57,12 +68,13 @@ def _length(pairs: Column) -> Column:
     return F.aggregate(pairs, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["value"]))
 
 
-def _found(kind: str) -> Column:
+def _found(kind: str, pattern: Column | None = None) -> Column:
     """Valid matches in column ``text``, in order, with their lexical patterns.
 
     What lies between matches gives their places: splitting at the pattern returns it.
     """
-    gaps, values = F.split("text", _PATTERNS[kind], -1), F.regexp_extract_all("text", F.lit(_PATTERNS[kind]), F.lit(0))
+    pattern = F.lit(_PATTERNS[kind]) if pattern is None else pattern
+    gaps, values = F.split("text", pattern, -1), F.regexp_extract_all("text", pattern, F.lit(0))
     pairs = F.filter(
         F.zip_with(gaps, values, lambda g, v: F.struct(g.alias("gap"), v.alias("value"))), lambda p: p["value"].isNotNull()
     )
@@ -82,7 +94,7 @@ def _found(kind: str) -> Column:
             group = F.floor(i / _GROUP).cast("int")
             before = F.get(starts, group) + _length(F.slice(pairs, group * _GROUP + 1, i % _GROUP))
             patterns = F.array(
-                F.concat(F.lit("after "), F.regexp_extract(F.right(pair["gap"], F.lit(24)), r"(\S+[\s\"':=]*)$", 1)),
+                F.concat(F.lit("after "), F.regexp_extract(F.right(pair["gap"], F.lit(_CONTEXT)), rf"([^{_BREAK}]+[{_BREAK}]*)$", 1)),
                 F.concat(F.lit("starts "), F.substring(pair["value"], 1, 4)),
             )
             return _with(
@@ -99,7 +111,8 @@ def _found(kind: str) -> Column:
         return place
 
     spans = _with(pairs, lambda p: _with(group_starts(p), lambda s: F.transform(p, span(p, s))))
-    spans = F.when(F.col("text").rlike(_HINTS[kind]), spans).otherwise(F.expr(f"cast(array() as {_SPANS})"))
+    if kind in _HINTS:
+        spans = F.when(F.col("text").rlike(_HINTS[kind]), spans).otherwise(F.expr(f"cast(array() as {_SPANS})"))
     return F.filter(spans, lambda x: _valid(kind, x["value"]))
 
 
@@ -115,7 +128,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _spans(docs: DataFrame, text: str) -> DataFrame:
-    """(``id``, ``row``, ``known``, ``keys``): spans of the four kinds, and other strings with digits."""
+    """(``id``, ``row``, ``digest`` of the text, ``known``, ``keys``): spans of the four kinds, and other strings with digits."""
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
     row = F.struct(*rest) if rest else F.struct(F.lit(None).alias("none"))
     rows = docs.select(row.alias("row"), text_or_empty(text).alias("text"))
@@ -124,51 +137,105 @@ def _spans(docs: DataFrame, text: str) -> DataFrame:
         rows.select(
             F.monotonically_increasing_id().alias("id"),
             "row",
+            text_key("text").alias("digest"),
             F.concat(*[_found(kind) for kind in KINDS]).alias("known"),
             _found("key").alias("keys"),
         ),
         "identifier-spans",
     )
     free = F.expr("filter(keys, k -> not exists(known, x -> x.start < k.end and k.start < x.end))")
-    return found.select("id", "row", "known", free.alias("keys"))
+    return found.select("id", "row", "digest", "known", free.alias("keys"))
+
+
+def _words(texts: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
+    """Words with the context before them, where the ``by`` of both is in ``wanted``."""
+    contexts, words = (F.regexp_extract_all("text", F.lit(_FOLLOWED), F.lit(i)) for i in (1, 2))
+    return (
+        texts.select(F.explode(F.arrays_zip(contexts.alias("context"), words.alias("word"))).alias("x"))
+        .select(
+            F.concat(F.lit("after "), F.right("x.context", F.lit(_CONTEXT))).alias("pattern"),
+            F.col("x.word").alias("value"),
+            F.lit(0.0).alias("score"),
+        )
+        .join(wanted.select(by), by, "left_semi")
+    )
+
+
+def _merged(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("pattern", "value").agg(F.max("score").alias("score")), "identifier-patterns")
+
 
+def _scored(edges: DataFrame, values: DataFrame | None) -> DataFrame:
+    """Patterns whose strings are mostly known or in ``values``, with their ``trust``."""
+    if values is not None:
+        score = F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score")
+        edges = edges.join(values, "value", "left").select("pattern", "value", score)
+    patterns = edges.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
+    patterns = patterns.where((F.col("values") >= SUPPORT) & (F.col("trust") >= TRUST) & (F.col("pattern") != "after "))
+    return materialize(patterns, "identifier-patterns")
 
-def _trusted(spans: DataFrame) -> DataFrame:
+
+def _trusted(spans: DataFrame, texts: DataFrame) -> DataFrame:
     """(``pattern``): those whose strings are mostly seeds or extracted by other trusted patterns."""
     known = F.col("x.kind").isin(*KINDS) | F.col("x.value").rlike(_SEED_KEY)
-    edges = (
-        spans.select(F.explode(F.concat("known", "keys")).alias("x"))
-        .select(F.col("x.value").alias("value"), known.cast("double").alias("score"), F.explode("x.patterns").alias("pattern"))
-        .groupBy("pattern", "value")
-        .agg(F.max("score").alias("score"))
+    edges = _merged(
+        spans.select(F.explode(F.concat("known", "keys")).alias("x")).select(
+            F.col("x.value").alias("value"), known.cast("double").alias("score"), F.explode("x.patterns").alias("pattern")
+        )
     )
-    edges = materialize(edges, "identifier-patterns")
-    scores = edges
+    first = texts.where(F.pmod(F.xxhash64("text"), F.lit(_FIRST)) == 0)
+    searched, values = edges.select("pattern").limit(0), None
     for _ in range(ROUNDS):
-        patterns = scores.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
-        patterns = patterns.where((F.col("values") >= SUPPORT) & (F.col("trust") >= TRUST))
-        patterns = materialize(patterns, "identifier-patterns")
+        patterns = _scored(edges, values)
+        for part in (first, texts):
+            new = patterns.where(F.col("pattern").startswith("after ")).join(searched, "pattern", "left_anti")
+            if new.isEmpty():
+                break
+            edges = _merged(edges.union(_words(part, new, "pattern").select(edges.columns)))
+            patterns = _scored(edges, values)
+        searched = materialize(searched.union(new.select("pattern")).distinct(), "identifier-patterns")
+        before = edges.where("score = 1").select("value") if values is None else before.union(values.select("value"))
         values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
-        scores = edges.join(values, "value", "left").select(
-            "pattern", "value", F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score")
-        )
+        values = materialize(values, "identifier-patterns")
+        fresh = values.join(before, "value", "left_anti")
+        if not fresh.isEmpty():
+            edges = _merged(edges.union(_words(texts, fresh, "value").select(edges.columns)))
     return patterns.select("pattern")
 
 
+def _extracted(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(``digest``, ``words``): for each text with trusted contexts, the words after them."""
+    contexts = trusted.where(F.col("pattern").startswith("after ")).select(F.expr("substring(pattern, 7)").alias("context"))
+    contexts = contexts.agg(F.collect_list("context").alias("contexts"))
+    there = F.transform(F.regexp_extract_all("text", F.lit(_FOLLOWED), F.lit(1)), lambda c: F.right(c, F.lit(_CONTEXT)))
+    # A shortened context may start within a word.
+    start = lambda c: F.when(F.length(c) < _CONTEXT, F.lit(rf"(?<![^{_BREAK}])")).otherwise("")
+    quoted = lambda c: F.concat(start(c), F.lit(r"\Q"), F.replace(c, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    after = F.concat(F.lit("(?<="), F.array_join(F.transform("here", quoted), "|"), F.lit(f"){_WORD}"))
+    found = texts.crossJoin(F.broadcast(contexts)).select("text", F.array_intersect(there, "contexts").alias("here"))
+    found = found.where(F.size("here") > 0).select(text_key("text").alias("digest"), _found("word", after).alias("words"))
+    return found.dropDuplicates(["digest"])
+
+
 def find_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, as struct ``row``, with ``known`` spans and ``others``.
 
     ``known`` has the four kinds, ``others`` long keys and what trusted patterns discover; the
-    latter never overlap the former. A null or empty text has no spans. Repeated rows stay apart.
+    latter never overlap the former, but a key may lie within a longer word. A null or empty text has no spans. Repeated rows stay apart.
     """
     spans = _spans(docs, text)
     keys = spans.select("id", F.explode("keys").alias("x"))
     span = F.struct("x.start", "x.end", "x.kind", "x.value").alias("span")
     by_format = keys.where(F.col("x.value").rlike(_SEED_KEY)).select("id", span)
-    by_pattern = (
-        keys.select("id", span, F.explode("x.patterns").alias("pattern")).join(_trusted(spans), "pattern").select("id", "span")
+    texts = docs.select(text_or_empty(text).alias("text"))
+    trusted = _trusted(spans, texts)
+    by_pattern = keys.select("id", span, F.explode("x.patterns").alias("pattern")).join(trusted, "pattern").select("id", "span")
+    words = spans.join(materialize(_extracted(texts, trusted), "identifier-words"), "digest")
+    free = F.expr("filter(words, k -> not exists(known, x -> x.start < k.end and k.start < x.end))")
+    by_context = words.select("id", F.explode(free).alias("x")).select(
+        "id", F.struct("x.start", "x.end", F.lit("key").alias("kind"), "x.value").alias("span")
     )
-    others = by_format.union(by_pattern).groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("others"))
+    others = by_format.union(by_pattern).union(by_context).groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("others"))
     none = F.expr("cast(array() as array<struct<start: int, end: int, kind: string, value: string>>)")
     plain = F.expr("transform(known, x -> struct(x.start, x.end, x.kind, x.value))")
     return spans.join(others, "id", "left").select("row", plain.alias("known"), F.coalesce("others", none).alias("others"))

@@ -66,6 +66,18 @@ def test_contexts_reveal_unknown_formats(spark):
     assert all(len(got[i]) == 1 for i in range(30))
 
 
+def test_trusted_contexts_extract_any_word(spark):
+    rng = random.Random(5)
+    rows = [(i, f"w customer no. {rng.getrandbits(80):020x} w") for i in range(30)]
+    words = ["12345678", "AB-1234-56", "tiger", "x7"]
+    rows += [(100 + i, f"é, (customer no. {word}, then w {word}.") for i, word in enumerate(words)]
+    # Ordinary words after "mail " outnumber the addresses, so it reveals nothing.
+    rows += [(200 + i, f"mail a{i}@b.example and mail w{i}") for i in range(9)] + [(300, "mail tiger77x")]
+    got = {r.row.doc_id: r.others for r in identifiers.find_identifiers(docs(spark, rows)).collect()}
+    assert [[(s.start, s.value) for s in got[100 + i]] for i in range(4)] == [[(17, word)] for word in words]
+    assert all(got[i] == [] for i in (*range(200, 209), 300))
+
+
 def test_odd_rows(spark):
     table = docs(spark, odd_rows()).selectExpr("*", "1 as row", "2 as id", "3 as known", "4 as keys")
     found = identifiers.find_identifiers(table)
