@@ -5,7 +5,7 @@ with long keys of digits and letters they seed a search for identifiers without
 what stands before seeds ("password=", "customer no. ") and how they begin are lexical patterns.
 Spark links patterns with the strings they extract and scores both in turns: a pattern by the
 share of its strings that are known or trusted, a string by its patterns. Strings that trusted
-patterns extract are identifiers too. Patterns and strings are counted before they are joined,
+patterns extract are identifiers too. This goes on until no more strings are found. Patterns and strings are counted before they are joined,
 so a frequent one is a single row.
 
 A trusted context extracts any word that follows it, of digits or letters alone too. The words
@@ -25,8 +25,8 @@ from marketrecon.llm.words import documents, text_key, text_or_empty
 from marketrecon.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-#: Rounds of scoring; distinct strings that a trusted pattern has at least, and its score.
-ROUNDS, SUPPORT, TRUST = 3, 5, 0.8
+#: Distinct strings that a trusted pattern has at least, and its score.
+SUPPORT, TRUST = 5, 0.8
 
 # ``\G`` lets a match start where the last one ended; elsewhere one starts at the first character
 # of a run, since a later start in the run fails as the first does. Possessive groups match the
@@ -93,8 +93,10 @@ def _found(kind: str, pattern: Column | None = None) -> Column:
         def place(pair: Column, i: Column) -> Column:
             group = F.floor(i / _GROUP).cast("int")
             before = F.get(starts, group) + _length(F.slice(pairs, group * _GROUP + 1, i % _GROUP))
+            last = F.coalesce(F.get(pairs, i - 1)["value"], F.lit(""))
+            context = F.right(F.concat(last, F.right(pair["gap"], F.lit(_CONTEXT))), F.lit(_CONTEXT))
             patterns = F.array(
-                F.concat(F.lit("after "), F.regexp_extract(F.right(pair["gap"], F.lit(_CONTEXT)), rf"([^{_BREAK}]+[{_BREAK}]*)$", 1)),
+                F.concat(F.lit("after "), F.regexp_extract(context, rf"([^{_BREAK}]+[{_BREAK}]*)$", 1)),
                 F.concat(F.lit("starts "), F.substring(pair["value"], 1, 4)),
             )
             return _with(
@@ -165,14 +167,12 @@ def _merged(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("pattern", "value").agg(F.max("score").alias("score")), "identifier-patterns")
 
 
-def _scored(edges: DataFrame, values: DataFrame | None) -> DataFrame:
-    """Patterns whose strings are mostly known or in ``values``, with their ``trust``."""
-    if values is not None:
-        score = F.greatest("score", F.coalesce("trust", F.lit(0.0))).alias("score")
-        edges = edges.join(values, "value", "left").select("pattern", "value", score)
-    patterns = edges.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("values"))
+def _scored(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Patterns whose strings are mostly known or in ``values``."""
+    found = edges.join(values.withColumn("found", F.lit(1.0)), "value", "left")
+    patterns = found.groupBy("pattern").agg(F.avg(F.greatest("score", "found")).alias("trust"), F.count("*").alias("values"))
     patterns = patterns.where((F.col("values") >= SUPPORT) & (F.col("trust") >= TRUST) & (F.col("pattern") != "after "))
-    return materialize(patterns, "identifier-patterns")
+    return materialize(patterns.select("pattern"), "identifier-patterns")
 
 
 def _trusted(spans: DataFrame, texts: DataFrame) -> DataFrame:
@@ -184,8 +184,9 @@ def _trusted(spans: DataFrame, texts: DataFrame) -> DataFrame:
         )
     )
     first = texts.where(F.pmod(F.xxhash64("text"), F.lit(_FIRST)) == 0)
-    searched, values = edges.select("pattern").limit(0), None
-    for _ in range(ROUNDS):
+    searched = edges.select("pattern").limit(0)
+    values = materialize(edges.where("score = 1").select("value").distinct(), "identifier-values")
+    while True:
         patterns = _scored(edges, values)
         for part in (first, texts):
             new = patterns.where(F.col("pattern").startswith("after ")).join(searched, "pattern", "left_anti")
@@ -193,14 +194,13 @@ def _trusted(spans: DataFrame, texts: DataFrame) -> DataFrame:
                 break
             edges = _merged(edges.union(_words(part, new, "pattern").select(edges.columns)))
             patterns = _scored(edges, values)
-        searched = materialize(searched.union(new.select("pattern")).distinct(), "identifier-patterns")
-        before = edges.where("score = 1").select("value") if values is None else before.union(values.select("value"))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
-        values = materialize(values, "identifier-patterns")
-        fresh = values.join(before, "value", "left_anti")
-        if not fresh.isEmpty():
-            edges = _merged(edges.union(_words(texts, fresh, "value").select(edges.columns)))
-    return patterns.select("pattern")
+        searched = materialize(searched.union(new).distinct(), "identifier-patterns")
+        fresh = edges.join(patterns, "pattern", "left_semi").select("value").distinct().join(values, "value", "left_anti")
+        fresh = materialize(fresh, "identifier-values")
+        if fresh.isEmpty():
+            return patterns
+        values = values.union(fresh)
+        edges = _merged(edges.union(_words(texts, fresh, "value").select(edges.columns)))
 
 
 def _extracted(texts: DataFrame, trusted: DataFrame) -> DataFrame:

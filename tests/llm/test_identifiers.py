@@ -78,6 +78,16 @@ def test_trusted_contexts_extract_any_word(spark):
     assert all(got[i] == [] for i in (*range(200, 209), 300))
 
 
+def test_discovery_goes_on_while_it_finds_more(spark):
+    rng = random.Random(6)
+    keys = [f"{rng.getrandbits(80):020x}" for _ in range(8)]
+    # Each context is trusted only once the one before it has revealed a string that both share.
+    strings = [[*keys, "name0x"]] + [[*keys[:7], f"name{i - 1}x", f"name{i}x"] for i in range(1, 5)]
+    rows = [(i, " ".join(f"field{i}={x}" for x in line)) for i, line in enumerate(strings)]
+    got = {r.row.doc_id: {s.value for s in r.others} for r in identifiers.find_identifiers(docs(spark, rows)).collect()}
+    assert got == {i: set(line) for i, line in enumerate(strings)}
+
+
 def test_odd_rows(spark):
     table = docs(spark, odd_rows()).selectExpr("*", "1 as row", "2 as id", "3 as known", "4 as keys")
     found = identifiers.find_identifiers(table)
