@@ -16,6 +16,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -128,14 +129,18 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return parser.blocks
 
 
+@lru_cache(1 << 16)
+def _bucket(word: str) -> int:
+    return crc32(word.lower().encode("utf-8", "replace")) % _WORDS
+
+
 def _features(blocks) -> np.ndarray:
     out = np.zeros((len(blocks), _SIZE), np.float32)
     for row, (path, text, links) in zip(out, blocks):
         for name in path:
             row[crc32(name.encode()) % _PATH] = 1
-        words = text.split(" ")[:64]  # the vector's only; the text stays whole
-        for word in words:
-            row[_PATH + crc32(word.lower().encode("utf-8", "replace")) % _WORDS] += 1 / len(words)
+        words = [_bucket(word) for word in text.split(" ")]
+        row[_PATH:-3] = np.bincount(words, minlength=_WORDS) / len(words)
         row[-3:] = np.log1p(len(text)) / 8, links / len(text), 1
     return out
 

@@ -44,6 +44,11 @@ def test_formulas_stay_in_their_sentence():
     assert extraction.page_blocks(html) == [(("article", "p"), "so x=2 x=2 holds", 0)]
 
 
+def test_all_words_of_a_block_count():
+    a, b = (extraction._features([(("p",), "same " * 100 + end * 50, 0)])[0] for end in ("left ", "next "))
+    assert (a != b).any()
+
+
 def test_gradients_equal_differences():
     rng = np.random.default_rng(1)
     model = extraction.Labeller(3)
