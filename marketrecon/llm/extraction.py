@@ -8,7 +8,8 @@ block's neighbours on both sides count.
 The model is trained on a bounded sample of pages. Their labels come from pages that mark their
 parts: text in an article or main element is content, except in parts named as something else.
 Such parts are also added to sampled pages and marks are left out at random, so that the model
-does not lean on one mark alone.
+does not lean on one mark alone. Where no page has an article or main element, all text is content
+except in parts named as something else.
 """
 
 from __future__ import annotations
@@ -217,12 +218,12 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def _lesson(rng: random.Random, html: str):
-    """A marked page as blocks and labels, with parts added and marks left out; None if unmarked."""
+def _lesson(rng: random.Random, html: str, marked: bool = True):
+    """A page as blocks and labels, with parts added and marks left out; None if it has no text or should be marked."""
     blocks = page_blocks(html)
-    if not any(_CONTENT & set(path) for path, _, _ in blocks):
+    if not blocks or marked and not any(_CONTENT & set(path) for path, _, _ in blocks):
         return None
-    labelled = [(b, bool(_CONTENT & set(b[0])) and not _OTHER & set(b[0])) for b in blocks]
+    labelled = [(b, (not marked or bool(_CONTENT & set(b[0]))) and not _OTHER & set(b[0])) for b in blocks]
     vocabulary = " ".join(text for _, text, _ in blocks).split()
     for _ in range(rng.randrange(4)):
         name = rng.choice(sorted(_OTHER))
@@ -238,9 +239,15 @@ def _lesson(rng: random.Random, html: str):
 
 
 def train(pages: list[str], rounds: int = 20, seed: int = 0) -> Labeller:
-    """Fit a labeller on marked pages (Adam on batches of pages). Equal pages give equal models."""
+    """Fit a labeller on marked pages (Adam on batches of pages). Equal pages give equal models.
+
+    Without marked pages it learns from the other named parts, and without any text it keeps every block.
+    """
     rng, model = random.Random(seed), Labeller(seed)
     lessons = [x for html in pages for x in [_lesson(rng, html)] if x]
+    lessons = lessons or [x for html in pages for x in [_lesson(rng, html, marked=False)] if x]
+    if not lessons:
+        model.weights |= {k: np.zeros_like(model.weights[k]) for k in ("of", "ob")} | {"o": np.ones(1, np.float32)}
     data = [np.column_stack([_features([b for b, _ in x]), [y for _, y in x]]).astype(np.float32) for x in lessons]
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
     second = {k: np.zeros_like(v) for k, v in model.weights.items()}
@@ -273,9 +280,10 @@ def label_pages(model: Labeller, pages: list[str]) -> list[str]:
 
 
 def training_sample(pages: DataFrame) -> list[str]:
-    """At most ``TRAINING_PAGES`` pages with marked content, the same ones for the same table."""
-    marked = pages.where(F.col("html").rlike("<(article|main)[ >]")).select("html")
-    return [r.html for r in marked.orderBy(F.xxhash64("html")).limit(TRAINING_PAGES).collect()]
+    """At most ``TRAINING_PAGES`` pages, those with marked content first, the same ones for the same table."""
+    unmarked = ~F.col("html").rlike(r"(?i)<(article|main)[\s/>]")
+    some = pages.where(F.col("html").rlike(r"\S")).select("html").orderBy(unmarked, F.xxhash64("html"))
+    return [r.html for r in some.limit(TRAINING_PAGES).collect()]
 
 
 def extract_text(pages: DataFrame, model: Labeller, html: str = "html") -> DataFrame:

@@ -79,3 +79,20 @@ def test_held_out_pages_and_odd_rows(spark):
     assert sum(got[i] == text for i, (_, text) in enumerate(pages)) >= 90
     assert got[None] == got[100] == ""
     assert extraction.extract_text(table.limit(0), model).count() == 0
+
+
+def test_tables_without_marked_pages(spark):
+    rng = random.Random(10)
+    pages = [_page(rng, marked=False) for _ in range(100)]
+    table = spark.createDataFrame([(html,) for html, _ in pages] + [(None,), (" ",)], "html string")
+    sample = extraction.training_sample(table)
+    assert len(sample) == 100
+    got = extraction.label_pages(extraction.train(sample), [html for html, _ in pages])
+    assert sum(a == text for a, (_, text) in zip(got, pages)) >= 90
+    assert extraction.label_pages(extraction.train([]), ["<p>a<p>b"]) == ["a\nb"]
+
+
+def test_marks_count_in_any_spelling(spark):
+    marked = ["<ARTICLE>a</ARTICLE>", '<main\nclass="x">b</main>']
+    table = spark.createDataFrame([(f"<p>{i}",) for i in range(300)] + [(x,) for x in marked], "html string")
+    assert set(marked) <= set(extraction.training_sample(table))
