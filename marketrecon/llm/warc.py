@@ -6,12 +6,12 @@ in either direction, and may lie in different files. Assembly joins them on thes
 gives one nested row for each capture.
 
 Spark's own writers and readers reach the archives, so they can be in any store. A record ends
-with the separator that the text writer puts after each row.
+with the separator that the text writer puts after each row. Reading splits a file at the same
+separator and joins the parts of each record again, so a file of any size is read as a stream.
 """
 
 from __future__ import annotations
 
-import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketrecon.llm.words import text_or_empty
-from marketrecon.session import work_dir
+from marketrecon.session import materialize, work_dir
 
 #: A payload of this many bytes or more is stored once.
 REVISIT_BYTES = 1000
-#: Records in an archive file at most; a file is read whole.
+#: Records in an archive file at most.
 FILE_RECORDS = 6000
 _END = "\r\n\r\n"
-_READ_BYTES = 8 << 20
+_READ_BYTES, _READ_ROWS = 8 << 20, 10_000
 
 
 def _record_id(kind: str, digest: str) -> Column:
@@ -43,11 +43,11 @@ def _record(kind: Column, name: Column, content_type: str, block: Column, **fiel
     return F.concat(F.lit("WARC/1.1\r\n"), F.concat_ws("\r\n", *lines, length), F.lit(_END), block)
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a request, a response or revisit, and a metadata record for each row of ``pages``.
+def _captures(pages: DataFrame) -> DataFrame:
+    """Rows of ``pages`` with a name of their own in ``row``, and ``first``, the row that stores the payload.
 
-    Of rows with equal ``html`` of 1000 bytes or more, the one with the largest ``page_id`` is the
-    response. A null ``html`` is an empty payload. Equal rows are one capture.
+    Copies of a row are numbered. They are all alike, so one of them is fetched and repeated, and
+    no task gathers them. ``first`` is null if the payload is short or occurs once.
     """
     body = text_or_empty("html")
     rows = pages.select(
@@ -55,15 +55,37 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         F.regexp_replace(text_or_empty("url"), r"[\r\n]", " ").alias("uri"),
         body.alias("html"),
         F.sha1(body.cast("binary")).alias("digest"),
-    ).withColumn("row", F.concat_ws("|", "page_id", "digest", F.md5("uri")))
+    ).withColumn("key", F.concat_ws("|", "page_id", "digest", F.md5("uri")))
+    keys = rows.groupBy("key", "digest").agg(
+        F.first("page_id").alias("page_id"), F.first(F.octet_length("html")).alias("size"), F.count("*").alias("copies")
+    )
+    keys = materialize(keys, "capture-keys")
     stored = (
-        rows.where(F.octet_length("html") >= REVISIT_BYTES)
+        keys.where(F.col("size") >= REVISIT_BYTES)
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "row")).alias("first"), F.count("*").alias("rows"))
-        .where("rows > 1")
-        .select("digest", F.col("first.row").alias("first"))
+        .agg(F.max(F.struct("page_id", "key")).alias("first"), F.sum("copies").alias("copies"))
+        .where("copies > 1")
+        .select("digest", F.concat("first.key", F.lit("|0")).alias("first"))
+    )
+    repeated = keys.where("copies > 1").select("key", "copies")
+    alone = rows.join(repeated, "key", "left_anti").withColumn("copy", F.lit(0))
+    copied = (
+        rows.join(repeated, "key")
+        .groupBy("key", "digest", "copies")
+        .agg(*[F.first(c).alias(c) for c in ("page_id", "uri", "html")])
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1)))
     )
-    rows = rows.join(stored, "digest", "left")
+    named = alone.unionByName(copied.drop("copies")).withColumn("row", F.concat_ws("|", "key", "copy"))
+    return named.join(stored, "digest", "left")
+
+
+def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
+    """Write a request, a response or revisit, and a metadata record for each row of ``pages``.
+
+    Of rows with equal ``html`` of 1000 bytes or more, the one with the largest ``page_id`` is the
+    response; null ids come last, and of repeated rows one is it. A null ``html`` is an empty payload.
+    """
+    rows = _captures(pages)
     again = F.coalesce(F.col("first") != F.col("row"), F.lit(False))
     name = _record_id("response", "row")
     size = F.octet_length("html")
@@ -115,40 +137,53 @@ _RECORD = pa.schema(
 )
 
 
-def _parse(data: bytes) -> Iterator[dict]:
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        fields: dict[str, list[str]] = {}
-        for line in data[at:end].split(b"\r\n")[1:]:
-            name, _, value = line.decode("utf-8", "replace").partition(":")
-            fields.setdefault(name.strip().lower(), []).append(value.strip())
-        at = end + 4 + int(fields["content-length"][0])
-        yield {k: fields.get(v, [None])[0] for k, v in _FIELDS.items()} | {
-            "concurrent_to": fields.get("warc-concurrent-to", []),
-            "block": data[end + 4 : at],
-        }
+def _parse(parts: Iterator[bytes]) -> Iterator[dict]:
+    """Records of a stream that was split at ``_END``."""
+    mark = _END.encode()
+    held, fields = bytearray(), None
+    for part in parts:
+        held += part + mark
+        while True:
+            if fields is None:
+                end = held.find(mark)
+                if end < 0:
+                    break
+                lines = bytes(held[:end]).strip().split(b"\r\n")
+                del held[: end + len(mark)]
+                if lines == [b""]:  # what is left of the separator between two records
+                    continue
+                fields = {}
+                for line in lines[1:]:
+                    name, _, value = line.decode("utf-8", "replace").partition(":")
+                    fields.setdefault(name.strip().lower(), []).append(value.strip())
+            size = int(fields["content-length"][0])
+            if len(held) < size:
+                break
+            yield {k: fields.get(v, [None])[0] for k, v in _FIELDS.items()} | {
+                "concurrent_to": fields.get("warc-concurrent-to", []),
+                "block": bytes(held[:size]),
+            }
+            del held[:size]
+            fields = None
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each record of the archives under ``path``, gzipped or plain."""
+    """One row for each record of the gzipped archives under ``path``."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                data = content.as_py()
+        rows, held = [], 0
+        for record in _parse(value.as_py() for batch in batches for value in batch["value"]):
+            rows.append(record)
+            held += len(record["block"])
+            if held > _READ_BYTES or len(rows) == _READ_ROWS:
+                yield pa.RecordBatch.from_pylist(rows, _RECORD)
                 rows, held = [], 0
-                for record in _parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
-                    rows.append(record)
-                    held += len(record["block"])
-                    if held > _READ_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                        rows, held = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
     kind = ", ".join(f"{k} string" for k in _FIELDS) + ", concurrent_to array<string>, block binary"
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, kind)
+    parts = spark.read.text(path, lineSep=_END, pathGlobFilter="*.gz")
+    return parts.select(F.col("value").cast("binary").alias("value")).mapInArrow(parse, kind)
 
 
 def assemble(records: DataFrame) -> DataFrame:
@@ -195,7 +230,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
     captures = assemble(read_records(spark, path)).select(
         "record_id",
-        F.regexp_extract(F.col("metadata.block").cast("string"), r"page-id: (-?\d+)", 1).cast("bigint").alias("page_id"),
+        F.regexp_extract(F.col("metadata.block").cast("string"), r"page-id: (-?\d+)", 1).try_cast("bigint").alias("page_id"),
         F.col("response.type").alias("record_type"),
         # A response stands for itself, so that no one key gathers all of them.
         F.coalesce("response.refers_to", "record_id").alias("refers"),
