@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,6 +32,7 @@ from marketrecon.session import work_dir
 END_ID = 2
 SHARD_TOKENS = 4_000_000
 _KNOWN_PIECES = 400_000
+_BATCH_TEXTS = 2500
 _MAGIC = b"WVM1"
 _NO_ID = -(2**63)
 
@@ -194,6 +196,12 @@ class Encoder:
             yield np.append(out[a:b], np.uint32(END_ID))
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The encoder of a worker process; its tasks share the pieces it knows."""
+    return Encoder(definition)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> None:
     """Write the ids of every text, each ended by ``END_ID``, in ascending order of ``key``.
 
@@ -203,7 +211,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
         definition = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = _encoder(definition)
         task, shard, held = TaskContext.get().partitionId(), 0, 0
         ids: list[int | None] = []
         arrays: list[np.ndarray] = []
@@ -213,8 +221,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
             return pa.RecordBatch.from_pydict({"shard": [name], "value": [pack_shard(ids, arrays)]})
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
+            for i in range(0, batch.num_rows, _BATCH_TEXTS):
+                part = batch.slice(i, _BATCH_TEXTS)
                 for doc, tokens in zip(part["id"].to_pylist(), encoder(part["text"])):
                     ids.append(doc)
                     arrays.append(tokens)
