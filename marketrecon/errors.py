@@ -43,3 +43,12 @@ class DuplicateKeyError(PipelineError):
         self.source = source
         self.key = key
         self.n_violations = n_violations
+
+
+class DamagedLineError(PipelineError):
+    """A text file holds a line with more values than its header names."""
+
+    def __init__(self, file: str, line: str) -> None:
+        self.file = file
+        self.line = line
+        super().__init__(f"{file}: a line has more values than the header: {line[:200]}")
