@@ -9,12 +9,14 @@ the filter has removed unreconciled orders, so only surviving rows are shuffled
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketrecon.functions.text import sql_ident
 from marketrecon.operators.rollups import dominant_category, item_rollup, payment_rollup
 from marketrecon.operators.versions import customer_versions, resolve_duplicates
 
@@ -58,8 +60,26 @@ class Reconciliation:
     payments: DataFrame
 
 
+def undeclared_columns(df: DataFrame, declared: tuple[str, ...]) -> list[str]:
+    """Columns of an export beyond its declared ones, in table order."""
+    return [c for c in df.columns if c not in declared]
+
+
+def _apart(df: DataFrame, declared: tuple[str, ...], taken: Iterable[str], prefix: str) -> DataFrame:
+    """``df`` with ``prefix`` before undeclared columns whose names the result already has."""
+    used = {c.lower() for c in taken}
+    names = {}
+    for c in undeclared_columns(df, declared):
+        names[c] = c
+        while names[c].lower() in used:
+            names[c] = prefix + names[c]
+        used.add(names[c].lower())
+    return df.withColumnsRenamed({c: n for c, n in names.items() if c != n})
+
+
 def annotate_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders with their item and payment rollups attached (null where missing)."""
+    orders = _apart(orders, ORDER_COLUMNS, RECONCILED_COLUMNS, "order_")
     return orders.join(item_rollup(items), "order_id", "left").join(
         payment_rollup(payments), "order_id", "left"
     )
@@ -68,12 +88,20 @@ def annotate_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
 def finish_reconciliation(
     annotated: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Drop unreconciled orders, then attach dominant category and customer versions."""
+    """Drop unreconciled orders, then attach dominant category and customer versions.
+
+    Undeclared columns of orders and customers stay, after the declared ones of their export. One
+    whose name is taken gets ``order_`` or ``customer_`` before it.
+    """
     kept = annotated.where(F.col("total_price").isNotNull() & F.col("total_paid").isNotNull())
     kept = kept.join(dominant_category(items, products), "order_id", "left")
-    attrs = customers.select("customer_id", *CUSTOMER_COLUMNS)
-    joined = kept.join(attrs, "customer_id", "left")
-    return joined.select(*RECONCILED_COLUMNS)
+    of_orders = undeclared_columns(annotated, ORDER_COLUMNS + ROLLUP_COLUMNS)
+    attrs = _apart(
+        customers.drop("exported_at"), ("customer_id", *CUSTOMER_COLUMNS), [*RECONCILED_COLUMNS, *of_orders], "customer_"
+    )
+    of_customers = undeclared_columns(attrs, ("customer_id", *CUSTOMER_COLUMNS))
+    columns = [*ORDER_COLUMNS, *of_orders, *ROLLUP_COLUMNS, *CUSTOMER_COLUMNS, *of_customers, "dominant_category"]
+    return kept.join(attrs, "customer_id", "left").select(*[F.col(sql_ident(c)) for c in columns])
 
 
 def reconcile(

@@ -27,6 +27,7 @@ from marketrecon.sources.exports import (
     ExportSpec,
     conform_export,
     csv_export_path,
+    read_deliveries,
     read_export,
 )
 from marketrecon.sources.csv import read_csv_export
@@ -36,14 +37,17 @@ from marketrecon.sources.schema import check_required_columns
 class Loaded:
     """The five cleaned sources of one input folder, each read and planned on first use."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, raws: dict[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, raws: dict[str, DataFrame] | None = None, deliveries: bool = False
+    ):
         self._spark = spark
+        self._read = read_deliveries if deliveries else read_export
         self._input_dir = input_dir
         self._raws = dict(raws or {})
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raws:
-            self._raws[name] = read_export(self._spark, self._input_dir, name)
+            self._raws[name] = self._read(self._spark, self._input_dir, name)
         return self._raws[name]
 
     @cached_property
@@ -85,12 +89,12 @@ def already_loaded(spark: SparkSession, frames: dict[str, DataFrame]) -> Loaded:
     return out
 
 
-def load_all(spark: SparkSession, input_dir: str) -> Loaded:
-    return Loaded(spark, input_dir)
+def load_all(spark: SparkSession, input_dir: str, deliveries: bool = False) -> Loaded:
+    return Loaded(spark, input_dir, deliveries=deliveries)
 
 
-def reconciliation(spark: SparkSession, input_dir: str) -> Reconciliation:
-    s = load_all(spark, input_dir)
+def reconciliation(spark: SparkSession, input_dir: str, deliveries: bool = False) -> Reconciliation:
+    s = load_all(spark, input_dir, deliveries)
     return reconcile(s.orders, s.items, s.payments, s.customers, s.products)
 
 

@@ -32,6 +32,11 @@ def reconcile_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     return _reconciled(spark, input_dir)
 
 
+def reconcile_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """:func:`reconcile_orders` over exports that came in deliveries of different columns, all of which stay."""
+    return reconciliation(spark, input_dir, deliveries=True).reconciled
+
+
 def reconciliation_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return rec_ops.reconciliation_stats(reconciliation(spark, input_dir))
 

@@ -153,10 +153,10 @@ def export_path(input_dir: str, name: str) -> str:
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """Read a table, turning a missing path into a SourceReadError that names it."""
     try:
-        return spark.read.format(fmt).load(path)
+        return spark.read.format(fmt).options(**options).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise SourceReadError(path) from exc
@@ -169,6 +169,16 @@ def read_export(spark: SparkSession, input_dir: str, spec: ExportSpec | str) ->
     return read_table(spark, export_path(input_dir, name))
 
 
+def read_deliveries(spark: SparkSession, input_dir: str, spec: ExportSpec | str) -> DataFrame:
+    """Read an export that came in several deliveries, each with columns of its own.
+
+    Files may lie in subfolders. The result has every column of any of them, null where a
+    delivery lacks it; Spark reads the schema of every file for this.
+    """
+    name = spec.name if isinstance(spec, ExportSpec) else spec
+    return read_table(spark, export_path(input_dir, name), mergeSchema="true", recursiveFileLookup="true")
+
+
 def csv_export_path(input_dir: str, name: str) -> str:
     """Location of a CSV export (a file or a folder of files) inside an input folder."""
     return f"{input_dir.rstrip('/')}/{name}.csv"

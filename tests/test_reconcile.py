@@ -209,3 +209,20 @@ def test_null_keys_never_group_or_match_and_versions_multiply(spark):
     assert {r["dominant_category"] for r in rows} == {"unknown"}
     s = reconciliation_stats(rec).first()
     assert (s["orders_in"], s["orders_after_join"], s["orders_dropped_no_items"], s["orders_dropped_no_payment"]) == (2, 2, 1, 1)
+
+
+def test_undeclared_columns_are_cleaned_kept_and_told_apart(spark):
+    bought = R.orders(spark, [{"order_id": "o1", "customer_id": "c1", "order_status": "shipped"}])
+    bought = bought.selectExpr("*", "' web ' as channel", "'NA' as note", "'x' as total_paid")
+    people = R.customers(spark, [{"customer_id": "c1", "customer_state": "sp"}])
+    people = people.selectExpr("*", "'gold' as tier", "'new' as Note")
+    out = reconcile(
+        loaders.load_orders(bought),
+        loaders.load_order_items(R.items(spark, [{"order_id": "o1", "price": "5"}])),
+        loaders.load_payments(R.payments(spark, [{"order_id": "o1", "payment_value": "5"}])),
+        loaders.load_customers(people),
+        loaders.load_products(R.products(spark, [])),
+    ).reconciled
+    row = out.first()
+    assert (row.channel, row.note, row.order_total_paid, row.tier, row.customer_Note) == ("web", None, "x", "gold", "new")
+    assert row.total_paid == 5 and out.count() == 1
