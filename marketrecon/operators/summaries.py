@@ -176,17 +176,22 @@ def _grid_rows(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def _grid_cells(reconciled: DataFrame) -> DataFrame:
-    """Revenue per (state, category) pair that has rows: the grid's non-empty cells."""
+def grid_cells(reconciled: DataFrame) -> DataFrame:
+    """Revenue and rows per (state, category) pair that has rows: the grid's non-empty cells."""
     return (
         _grid_rows(reconciled)
         .groupBy("customer_state", "dominant_category")
-        .agg(F.sum("total_paid").alias("revenue"))
+        .agg(F.sum("total_paid").alias("revenue"), F.count(F.lit(1)).alias("n_rows"))
     )
 
 
 def state_category_revenue(reconciled: DataFrame) -> DataFrame:
-    """The full state-by-category grid in long form, zeros for empty cells.
+    """The full state-by-category grid in long form, zeros for empty cells."""
+    return full_grid(grid_cells(reconciled))
+
+
+def full_grid(cells: DataFrame) -> DataFrame:
+    """Every pair of a state and a category among ``cells`` with its revenue.
 
     One lazy plan, with no cross join and nothing collected: revenue is summed per
     (state, category) cell; each state's cells become a map, one row per state; a window
@@ -194,7 +199,6 @@ def state_category_revenue(reconciled: DataFrame) -> DataFrame:
     categories; and each state row is exploded over that list, reading its map or zero.
     Rows that reach the window are states, never orders. Ordered by state, then category.
     """
-    cells = _grid_cells(reconciled)
     per_state = cells.groupBy("customer_state").agg(
         F.map_from_entries(F.collect_list(F.struct("dominant_category", "revenue"))).alias("_cells"),
         F.collect_list("dominant_category").alias("_cats"),
@@ -237,7 +241,7 @@ def state_category_pivot(reconciled: DataFrame) -> DataFrame:
     only in case, the first in code-point order keeps its name and the others get a number
     (``lar_kids_2``). Each column's metadata holds its category, which ``melt`` restores.
     """
-    grid = materialize(_grid_cells(reconciled), "cross-tab-cells")
+    grid = materialize(grid_cells(reconciled), "cross-tab-cells")
     cats = [
         r[0]
         for r in grid.select("dominant_category").distinct().orderBy("dominant_category").collect()

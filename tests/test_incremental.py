@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from marketrecon.plans import history, reconciliation
-from marketrecon.plans.incremental import current_reconciled, current_stats, land, refresh
+from marketrecon.plans import history, reconciliation, reports
+from marketrecon.plans.incremental import (
+    current_reconciled,
+    current_state_category_revenue,
+    current_stats,
+    land,
+    refresh,
+)
 from marketrecon.plans.upsert import current_orders, merge_order_batch
 from marketrecon.sources.exports import EXPORTS, ORDER_EXPORT, read_export
 
@@ -51,6 +57,48 @@ def test_incremental_equals_full_after_each_step(spark, sf001, tmp_path):
     assert _same(current_reconciled(spark, root), reconciliation.reconcile_orders(spark, sf001))
     expected = reconciliation.reconciliation_stats(spark, sf001).first().asDict()
     assert current_stats(spark, root).first().asDict() == expected
+    assert _same(current_state_category_revenue(spark, root), reports.state_category_revenue(spark, sf001))
+
+
+def test_small_batch_touches_few_buckets_and_corrects_the_grid(spark, sf001, tmp_path):
+    from tests import rows as R
+
+    root = str(tmp_path / "small")
+    land(spark, root, "all", {spec.name: read_export(spark, sf001, spec) for spec in EXPORTS}, n_buckets=16)
+    refresh(spark, root)
+    whole, before = current_reconciled(spark, root), current_state_category_revenue(spark, root)
+    order = whole.where("customer_state is not null").orderBy("order_id").first()
+    more = R.payments(spark, [{"order_id": order.order_id, "payment_value": "1000.00"}])
+    land(spark, root, "late", {"payment_export": more}, complete=True)
+    version = refresh(spark, root)
+
+    written = spark.read.parquet(f"{root}/state/v={version:08d}/reconciled")
+    assert written.select("_bucket").distinct().count() == 1 and written.count() < whole.count() / 4
+    after = current_reconciled(spark, root)
+    assert after.count() == whole.count()
+    n = after.where(after.order_id == order.order_id).count()
+    gain = current_state_category_revenue(spark, root).exceptAll(before).collect()
+    lost = before.exceptAll(current_state_category_revenue(spark, root)).collect()
+    assert sum(r.revenue for r in gain) - sum(r.revenue for r in lost) == 1000 * n
+
+
+def test_empty_states_and_categories_leave_the_grid(spark, tmp_path):
+    from tests import rows as R
+
+    root = str(tmp_path / "grid")
+    first = {
+        "order_export": R.orders(spark, [{"order_id": "o", "customer_id": "c", "order_status": "shipped"}]),
+        "item_export": R.items(spark, [{"order_id": "o", "product_id": "p", "price": "1"}]),
+        "payment_export": R.payments(spark, [{"order_id": "o", "payment_value": "7"}]),
+        "customer_export": R.customers(spark, [{"customer_id": "c", "customer_state": "sp"}]),
+        "product_export": R.products(spark, []),
+    }
+    land(spark, root, "1", first)
+    refresh(spark, root)
+    assert [tuple(r)[:2] for r in current_state_category_revenue(spark, root).collect()] == [("SP", "unknown")]
+    land(spark, root, "2", {"product_export": R.products(spark, [{"product_id": "p", "product_category_name": "toys"}])}, complete=True)
+    refresh(spark, root)
+    assert [tuple(r) for r in current_state_category_revenue(spark, root).collect()] == [("SP", "toys", 7)]
 
 
 def test_half_landed_batch_does_not_count(spark, sf001, tmp_path):
