@@ -43,6 +43,11 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_multiplicity(df: DataFrame, name: str = "_n") -> DataFrame:
+    """Each distinct full row with the number of times it occurs, in column ``name``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+
+
 def trim_text(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Remove surrounding Unicode white space from every (or the given) text column."""
     cols = string_columns(df) if columns is None else list(columns)

@@ -13,6 +13,9 @@ Physically a loader is one projection, one aggregation on all columns (the dedup
 map-side partial aggregation) and one projection; steps 3-5 share that last projection.
 Columns the description does not know pass through: text is null-token mapped and
 trimmed, other types are kept.
+
+Every loader can count the copies that step 2 removes, in a column named by ``copies``. Loading
+and all figures about repeated rows then share that one aggregation.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import types as T
 from marketrecon.functions.dates import timestamp_sql
 from marketrecon.functions.numbers import integer_sql, money_sql
 from marketrecon.functions.text import null_if_token_sql, sql_ident, sql_string, strip_unicode_sql
-from marketrecon.operators.cleaning import dedup_exact
+from marketrecon.operators.cleaning import dedup_exact, row_multiplicity
 from marketrecon.sources.exports import (
     CUSTOMER_EXPORT,
     ITEM_EXPORT,
@@ -119,11 +122,14 @@ def ingest(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     return _typed(raw, _kinds(raw, spec))
 
 
-def _load(raw: DataFrame, spec: ExportSpec, rules: dict[str, Rule], parse_dates: bool = False) -> DataFrame:
+def _load(raw: DataFrame, spec: ExportSpec, rules: dict[str, Rule], copies: str | None, parse_dates: bool = False) -> DataFrame:
     kinds = _kinds(raw, spec)
-    deduped = dedup_exact(_typed(raw, kinds))
+    typed = _typed(raw, kinds)
+    deduped = row_multiplicity(typed, copies) if copies else dedup_exact(typed)
     dates = [n for n, k in kinds if k == "date"] if parse_dates else []
-    return _pre_trim(deduped, dates).selectExpr(*_finish_exprs(kinds, rules, parse_dates))
+    return _pre_trim(deduped, dates).selectExpr(
+        *_finish_exprs(kinds, rules, parse_dates), *([sql_ident(copies)] if copies else [])
+    )
 
 
 def typed_items(raw: DataFrame) -> DataFrame:
@@ -131,21 +137,25 @@ def typed_items(raw: DataFrame) -> DataFrame:
     return ingest(raw, ITEM_EXPORT)
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Orders after tokens, dedup, date parsing and trimming, every status still present."""
-    return _load(raw, ORDER_EXPORT, {}, parse_dates=True)
+    return _load(raw, ORDER_EXPORT, {}, copies, parse_dates=True)
+
 
+def with_allowed_status(orders: DataFrame) -> DataFrame:
+    return orders.where(F.expr(f"order_status IN ({_STATUS_LIST})"))
 
-def load_orders(raw: DataFrame) -> DataFrame:
+
+def load_orders(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Cleaned orders with an allowed status; an order_id may repeat across snapshots."""
-    return clean_orders(raw).where(F.expr(f"order_status IN ({_STATUS_LIST})"))
+    return with_allowed_status(clean_orders(raw, copies))
 
 
 def _zero_if_null_or_negative(x: str) -> str:
     return f"CASE WHEN {x} IS NULL OR {x} < 0 THEN {_ZERO} ELSE {x} END"
 
 
-def load_order_items(raw: DataFrame) -> DataFrame:
+def load_order_items(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Cleaned order lines: negative or missing price is 0.00, missing freight is 0.00.
 
     Negative freight is kept as exported.
@@ -157,15 +167,16 @@ def load_order_items(raw: DataFrame) -> DataFrame:
             "price": _zero_if_null_or_negative,
             "freight_value": lambda x: f"coalesce({x}, {_ZERO})",
         },
+        copies,
     )
 
 
-def load_payments(raw: DataFrame) -> DataFrame:
+def load_payments(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Cleaned payments: negative or missing value is 0.00; payment_type is only trimmed."""
-    return _load(raw, PAYMENT_EXPORT, {"payment_value": _zero_if_null_or_negative})
+    return _load(raw, PAYMENT_EXPORT, {"payment_value": _zero_if_null_or_negative}, copies)
 
 
-def load_customers(raw: DataFrame) -> DataFrame:
+def load_customers(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Cleaned customer versions: missing city/state become unknown, then case is folded.
 
     The fill comes first, so a missing state reads ``UNKNOWN`` and a missing city
@@ -179,14 +190,24 @@ def load_customers(raw: DataFrame) -> DataFrame:
             "customer_city": lambda x: f"lower(coalesce({x}, {label}))",
             "customer_state": lambda x: f"upper(coalesce({x}, {label}))",
         },
+        copies,
     )
 
 
-def load_products(raw: DataFrame) -> DataFrame:
+def load_products(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Cleaned product versions: a missing category is labelled uncategorized, case kept."""
     label = sql_string(UNCATEGORIZED_LABEL)
-    return _load(raw, PRODUCT_EXPORT, {"product_category_name": lambda x: f"coalesce({x}, {label})"})
+    return _load(raw, PRODUCT_EXPORT, {"product_category_name": lambda x: f"coalesce({x}, {label})"}, copies)
+
 
+#: As ``LOADERS``, but with orders of every status.
+CLEANERS = {
+    ORDER_EXPORT.name: clean_orders,
+    ITEM_EXPORT.name: load_order_items,
+    PAYMENT_EXPORT.name: load_payments,
+    CUSTOMER_EXPORT.name: load_customers,
+    PRODUCT_EXPORT.name: load_products,
+}
 
 LOADERS = {
     ORDER_EXPORT.name: load_orders,

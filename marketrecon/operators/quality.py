@@ -15,32 +15,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketrecon.errors import DuplicateKeyError
-from marketrecon.functions.text import NULL_TOKENS, strip_unicode
-from marketrecon.operators.loaders import ALLOWED_STATUSES, ingest
-from marketrecon.sources.exports import ExportSpec
+from marketrecon.functions.text import NULL_TOKENS
+from marketrecon.operators.cleaning import row_multiplicity
+from marketrecon.operators.loaders import ALLOWED_STATUSES, CLEANERS, with_allowed_status
+from marketrecon.sources.exports import ORDER_EXPORT, ExportSpec
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def row_multiplicity(df: DataFrame) -> DataFrame:
-    """Each distinct full row with the number of times it occurs (column ``_n``)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+#: Column of the counted exports: how often a typed row was exported.
+COPIES = "_copies"
 
 
-def duplicate_count(raw: DataFrame, spec: ExportSpec) -> DataFrame:
-    """One row: rows read, and exact copies the loader's dedup removes (after typing)."""
-    counted = row_multiplicity(ingest(raw, spec))
-    return counted.agg(
-        F.lit(spec.name).alias("source"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_read"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates_removed"),
-    )
+def counted_exports(raws: dict[str, DataFrame], specs: tuple[ExportSpec, ...]) -> dict[str, DataFrame]:
+    """The exports as cleaned, orders of every status included, each row with its number of copies."""
+    return {spec.name: CLEANERS[spec.name](raws[spec.name], COPIES) for spec in specs}
+
 
+def loaded_rows(counted: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """What the loaders give for counted exports."""
+    loaded = {name: df.drop(COPIES) for name, df in counted.items()}
+    return loaded | {ORDER_EXPORT.name: with_allowed_status(loaded[ORDER_EXPORT.name])}
 
-def duplicate_counts(raws: dict[str, DataFrame], specs: tuple[ExportSpec, ...]) -> DataFrame:
-    return union_all([duplicate_count(raws[s.name], s) for s in specs])
+
+def duplicate_counts(counted: dict[str, DataFrame]) -> DataFrame:
+    """One row per export: rows read, and exact copies the loader's dedup removes (after typing)."""
+    return union_all(
+        [
+            df.agg(
+                F.lit(name).alias("source"),
+                F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("rows_read"),
+                F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)).cast("bigint").alias("duplicates_removed"),
+            )
+            for name, df in counted.items()
+        ]
+    )
 
 
 def key_violations_of(df: DataFrame, source: str, key: str | list[str]) -> DataFrame:
@@ -103,17 +114,16 @@ def _keyed_counts(df: DataFrame, source: str, key: Column, reason: str, weight:
     )
 
 
-def duplicate_rejections(raw: DataFrame, spec: ExportSpec, key: str) -> DataFrame:
+def duplicate_rejections(counted: DataFrame, source: str, key: str) -> DataFrame:
     """Extra copies the dedup step removes, per trimmed key."""
-    counted = row_multiplicity(ingest(raw, spec)).where(F.col("_n") > 1)
-    return _keyed_counts(counted, spec.name, strip_unicode(key), "duplicate", F.col("_n") - 1)
+    return _keyed_counts(counted.where(F.col(COPIES) > 1), source, F.col(key), "duplicate", F.col(COPIES) - 1)
 
 
-def status_rejections(deduped_orders: DataFrame, source: str) -> DataFrame:
-    """Deduplicated order rows whose trimmed status is null or not allowed."""
-    status = strip_unicode("order_status")
-    bad = deduped_orders.where(status.isNull() | ~status.isin(*ALLOWED_STATUSES))
-    return _keyed_counts(bad, source, strip_unicode("order_id"), "bad_status")
+def status_rejections(cleaned_orders: DataFrame, source: str) -> DataFrame:
+    """Cleaned order rows whose status is null or not allowed."""
+    status = F.col("order_status")
+    bad = cleaned_orders.where(status.isNull() | ~status.isin(*ALLOWED_STATUSES))
+    return _keyed_counts(bad, source, F.col("order_id"), "bad_status")
 
 
 def orphan_rejections(child: DataFrame, source: str, orders: DataFrame) -> DataFrame:

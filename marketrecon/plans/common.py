@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketrecon.operators import quality
 from marketrecon.operators.loaders import (
     LOADERS,
     load_customers,
@@ -16,6 +17,7 @@ from marketrecon.operators.loaders import (
     load_products,
 )
 from marketrecon.operators.reconcile import Reconciliation, reconcile
+from marketrecon.session import materialize_all
 from marketrecon.sources.exports import (
     CATEGORY_TRANSLATION,
     CUSTOMER_EXPORT,
@@ -103,6 +105,14 @@ def reconciled(spark: SparkSession, input_dir: str) -> DataFrame:
     return reconciliation(spark, input_dir).reconciled
 
 
+def counted_exports(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The exports with each row's number of copies, staged.
+
+    Whole rows are shuffled once per export here; every figure then reads only its columns.
+    """
+    return materialize_all(quality.counted_exports(raw_exports(spark, input_dir), EXPORTS), "counted")
+
+
 def translation(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_export(spark, input_dir, CATEGORY_TRANSLATION)
 

@@ -11,7 +11,7 @@ from marketrecon.functions.numbers import money_text
 from marketrecon.functions.text import null_if_token
 from marketrecon.operators import loaders
 from marketrecon.operators.cleaning import map_null_tokens
-from marketrecon.operators.quality import duplicate_counts as _duplicate_counts
+from marketrecon.operators import quality
 from marketrecon.plans.common import raw_exports
 from marketrecon.sources.exports import (
     CUSTOMER_EXPORT,
@@ -57,7 +57,7 @@ def load_products(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def duplicate_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows read and exact copies removed, per export."""
-    return _duplicate_counts(raw_exports(spark, input_dir), EXPORTS)
+    return quality.duplicate_counts(quality.counted_exports(raw_exports(spark, input_dir), EXPORTS))
 
 
 def conform_dates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from marketrecon.operators import reconcile as rec_ops
 from marketrecon.operators import rollups
-from marketrecon.operators.quality import duplicate_counts as _duplicate_counts
-from marketrecon.operators.quality import union_all
-from marketrecon.plans.common import load_all, load_frames, raw_exports, reconciliation
+from marketrecon.operators.quality import duplicate_counts, loaded_rows, union_all
+from marketrecon.plans.common import already_loaded, counted_exports, load_all, reconciliation
 from marketrecon.plans.common import reconciled as _reconciled
-from marketrecon.sources.exports import EXPORTS
 
 
 def item_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,8 +42,7 @@ def reconciliation_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 def quality_report_from(rec: rec_ops.Reconciliation, duplicates: DataFrame) -> DataFrame:
     """(section, metric, value) rows: volumes, outcome and duplicates removed.
 
-    The statistics row is computed once and unpivoted; the duplicate counts come from
-    their own per-export aggregations.
+    The statistics row is computed once and unpivoted.
     """
     volumes = ["orders_in", "order_items_in", "payments_in"]
     outcome = ["orders_after_join", "orders_dropped_no_items", "orders_dropped_no_payment", "pct_kept"]
@@ -65,7 +62,7 @@ def quality_report_from(rec: rec_ops.Reconciliation, duplicates: DataFrame) -> D
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    raws = raw_exports(spark, input_dir)
-    s = load_frames(raws)
+    counted = counted_exports(spark, input_dir)
+    s = already_loaded(spark, loaded_rows(counted))
     rec = rec_ops.reconcile(s.orders, s.items, s.payments, s.customers, s.products)
-    return quality_report_from(rec, _duplicate_counts(raws, EXPORTS))
+    return quality_report_from(rec, duplicate_counts(counted))

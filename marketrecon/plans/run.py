@@ -4,7 +4,8 @@ Each run writes a new version folder ``v=<number>`` under the output folder and
 last. A run that fails midway leaves the earlier versions complete, and readers, who ask
 :func:`published` for the newest committed version, never see its tables. A version holds
 
-* ``cleaned/<export>``       -- each export after its loader (orders with every status)
+* ``cleaned/<export>``       -- each export after its loader (orders with every status), and in
+  ``_copies`` how often each row was exported
 * ``annotated``              -- loaded orders with their item and payment rollups
 * ``reconciled``             -- the reconciled table
 * ``quality_report``         -- volumes, outcome and duplicates as (section, metric, value)
@@ -26,20 +27,12 @@ from __future__ import annotations
 import argparse
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketrecon.operators.loaders import (
-    ALLOWED_STATUSES,
-    clean_orders,
-    load_customers,
-    load_order_items,
-    load_payments,
-    load_products,
-)
+from marketrecon.operators.quality import COPIES, counted_exports, loaded_rows
 from marketrecon.operators.reconcile import annotate_orders, finish_reconciliation, pct_kept_value
 from marketrecon.operators.summaries import monthly_volume, state_category_revenue
 from marketrecon.operators.versions import customer_versions, replaced_rows, resolve_duplicates
@@ -65,15 +58,6 @@ from marketrecon.sources.storage import commit_version, latest_version, new_vers
 
 log = logging.getLogger("marketrecon")
 
-_CLEANERS = {
-    ORDER_EXPORT.name: clean_orders,
-    ITEM_EXPORT.name: load_order_items,
-    PAYMENT_EXPORT.name: load_payments,
-    CUSTOMER_EXPORT.name: load_customers,
-    PRODUCT_EXPORT.name: load_products,
-}
-
-
 @dataclass(frozen=True)
 class RunResult:
     output_dir: str
@@ -91,15 +75,6 @@ def _quality_rows(stats: dict[str, float], duplicates: dict[str, int]) -> list[t
     return rows
 
 
-def _raw_counts(raws: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of every export, from one job."""
-    tagged = reduce(
-        DataFrame.unionByName, [df.select(F.lit(name).alias("source")) for name, df in raws.items()]
-    )
-    counts = {r["source"]: r["n"] for r in tagged.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: int(counts.get(name, 0)) for name in raws}
-
-
 def _write_observed(df: DataFrame, path: str, name: str, **metrics: Column) -> dict:
     """Write ``df`` and return metrics computed in the same pass.
 
@@ -148,20 +123,19 @@ def run_reconciliation(
     raws = read_inputs(spark, input_dir, fmt)
     version = new_version(spark, output_dir)
     out = version_dir(output_dir, version)
-    rows_read = _raw_counts(raws)
 
     kept: dict[str, int] = {}
-    cleaned: dict[str, DataFrame] = {}
+    duplicates: dict[str, int] = {}
+    counted: dict[str, DataFrame] = {}
     rows = F.count(F.lit(1))
-    for spec in EXPORTS:
-        path = f"{out}/cleaned/{spec.name}"
-        kept[spec.name] = int(_write_observed(_CLEANERS[spec.name](raws[spec.name]), path, spec.name, rows=rows)["rows"])
-        cleaned[spec.name] = read_back(spark, path)
-    # The cleaned tables hold one row per distinct typed row (the order table keeps every
-    # status), so the difference is the number of exact copies removed.
-    duplicates = {name: rows_read[name] - kept[name] for name in rows_read}
-
-    orders = cleaned[ORDER_EXPORT.name].where(F.col("order_status").isin(*ALLOWED_STATUSES))
+    for name, df in counted_exports(raws, EXPORTS).items():
+        path = f"{out}/cleaned/{name}"
+        seen = _write_observed(df, path, name, rows=rows, rows_read=F.coalesce(F.sum(COPIES), F.lit(0)))
+        kept[name], duplicates[name] = int(seen["rows"]), int(seen["rows_read"]) - int(seen["rows"])
+        counted[name] = read_back(spark, path)
+
+    cleaned = loaded_rows(counted)
+    orders = cleaned[ORDER_EXPORT.name]
     items, payments = cleaned[ITEM_EXPORT.name], cleaned[PAYMENT_EXPORT.name]
     outcome = _write_observed(
         annotate_orders(orders, items, payments),
@@ -208,9 +182,8 @@ def run_reconciliation(
         ]
     )
     write_table(spark.createDataFrame(_quality_rows(stats, duplicates), schema), f"{out}/quality_report")
-    loaded = cleaned | {ORDER_EXPORT.name: orders}
-    write_table(rejections(raws, already_loaded(spark, loaded), annotated), f"{out}/rejected_rows")
-    write_table(audit(raws, loaded), f"{out}/cleaning_audit")
+    write_table(rejections(counted, already_loaded(spark, cleaned), annotated), f"{out}/rejected_rows")
+    write_table(audit(raws, cleaned), f"{out}/cleaning_audit")
     write_table(monthly_volume(reconciled), f"{out}/monthly_volume")
     write_table(state_category_revenue(reconciled), f"{out}/state_category_revenue")
     commit_version(spark, output_dir, version)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +71,10 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize_all(frames: dict[str, DataFrame], purpose: str) -> dict[str, DataFrame]:
+    """:func:`materialize` for several tables at once, so that small ones don't wait for each other."""
+    with ThreadPoolExecutor(max(len(frames), 1)) as writers:
+        staged = writers.map(lambda item: materialize(item[1], f"{purpose}-{item[0]}"), frames.items())
+        return dict(zip(frames, staged))

@@ -45,15 +45,15 @@ def test_rejected_rows_reasons(spark):
     )
     items = R.items(spark, [{"order_id": "o9", "product_id": "p", "price": "1"}, {"order_id": None, "price": "1"}])
     pays = R.payments(spark, [{"order_id": "o1", "payment_value": "1"}])
-    from marketrecon.operators.cleaning import dedup_exact
-    from marketrecon.operators.loaders import ingest, load_order_items, load_orders, load_payments
+    from marketrecon.operators.loaders import load_order_items, load_orders, load_payments
     from marketrecon.operators.reconcile import annotate_orders
     from marketrecon.sources.exports import ORDER_EXPORT
 
+    counted = Q.counted_exports({"order_export": orders}, (ORDER_EXPORT,))["order_export"]
     lo, li, lp = load_orders(orders), load_order_items(items), load_payments(pays)
     parts = [
-        Q.duplicate_rejections(orders, ORDER_EXPORT, "order_id"),
-        Q.status_rejections(dedup_exact(ingest(orders, ORDER_EXPORT)), "order_export"),
+        Q.duplicate_rejections(counted, "order_export", "order_id"),
+        Q.status_rejections(counted, "order_export"),
         Q.missing_child_rejections(annotate_orders(lo, li, lp), "order_export"),
         Q.orphan_rejections(li, "item_export", lo),
     ]
