@@ -7,13 +7,13 @@ rows collapse map-side and a heavily repeated row never lands whole on one reduc
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketrecon.functions.dates import parse_timestamp_any
+from marketrecon.functions.dates import ISO_FORMATS, likeliest_format, parse_formats, parse_timestamp_any
 from marketrecon.functions.numbers import integer_text, money_text
 from marketrecon.functions.text import null_if_token, strip_unicode
 
@@ -82,13 +82,21 @@ def conform_source(
     renames: Mapping[str, str] | None = None,
     date_columns: Iterable[str] = (),
     day_first: bool = True,
+    formats: Sequence[str] | None = None,
+    ambiguous: Sequence[str] = (),
 ) -> DataFrame:
     """Bring an export with its own column names and date formats to the standard shape.
 
     ``renames`` maps the export's names to the standard ones; each of ``date_columns``
     (standard names) is parsed with every accepted format in order, day-first dates
-    included when ``day_first`` is set, into ``timestamp_ntz``.
+    included when ``day_first`` is set, into ``timestamp_ntz``. ``formats`` replaces the accepted
+    formats. Of ``ambiguous`` formats, such as day-first and month-first dates, each column is read
+    in the one that suits most of its values, after all other formats.
     """
     out = df.withColumnsRenamed(dict(renames)) if renames else df
     cols = [c for c in date_columns if c in out.columns]
-    return out.withColumns({c: parse_timestamp_any(c, day_first) for c in cols}) if cols else out
+    if formats is None and not ambiguous:
+        return out.withColumns({c: parse_timestamp_any(c, day_first) for c in cols}) if cols else out
+    known = list(ISO_FORMATS if formats is None else formats)
+    settled = {c: known + ([likeliest_format(out, c, ambiguous)] if ambiguous else []) for c in cols}
+    return out.withColumns({c: parse_formats(c, f) for c, f in settled.items()}) if cols else out

@@ -34,8 +34,26 @@ def most_frequent(value: str) -> Column:
     return F.mode(value, deterministic=True)
 
 
-def payment_rollup(payments: DataFrame) -> DataFrame:
-    """One row per order: total_paid and the most frequent payment_type (by rows)."""
+def first_seen_mode(df: DataFrame, key: str, value: str, order_col: str) -> DataFrame:
+    """One row per key: its most frequent non-null value, or of several the one seen first.
+
+    A value is seen where its lowest ``order_col`` is; null places come last, and what is still
+    tied goes to the smallest value. Rows are counted per key and value before values meet.
+    """
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first"))
+    rank = F.struct(-F.col("_n"), F.col("_first").isNull(), F.col("_first"), F.col(value))
+    return counts.groupBy(key).agg(F.min_by(value, F.when(F.col(value).isNotNull(), rank)).alias(value))
+
+
+def payment_rollup(payments: DataFrame, order_col: str | None = None) -> DataFrame:
+    """One row per order: total_paid and the most frequent payment_type (by rows).
+
+    Of equally frequent types the smallest is taken, or with ``order_col`` the first in its order.
+    """
+    if order_col:
+        paid = payments.where(F.col("order_id").isNotNull())
+        totals = paid.groupBy("order_id").agg(F.sum("payment_value").alias("total_paid"))
+        return totals.join(first_seen_mode(paid, "order_id", "payment_type", order_col), "order_id")
     return (
         payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -46,17 +64,21 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
     )
 
 
-def dominant_category(items: DataFrame, products: DataFrame) -> DataFrame:
+def dominant_category(items: DataFrame, products: DataFrame, order_col: str | None = None) -> DataFrame:
     """One row per order: the category most of its lines carry, ``unknown`` if none.
 
     Each line is paired with every version of its product, so a product exported twice
     counts twice; a line with no product match counts as a null category. The product
     side is joined without a hint: adaptive execution broadcasts it when its measured
-    size is small and otherwise splits the partitions of hot products.
+    size is small and otherwise splits the partitions of hot products. Of equally frequent
+    categories the smallest is taken, or with ``order_col``, a column of the lines, the first.
     """
-    lines = items.where(F.col("order_id").isNotNull()).select("order_id", "product_id")
+    lines = items.where(F.col("order_id").isNotNull()).select("order_id", "product_id", *([order_col] if order_col else []))
     versions = products.select("product_id", "product_category_name")
     paired = lines.join(versions, "product_id", "left")
+    if order_col:
+        modes = first_seen_mode(paired, "order_id", "product_category_name", order_col)
+        return modes.select("order_id", F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY)).alias("dominant_category"))
     return paired.groupBy("order_id").agg(
         F.coalesce(most_frequent("product_category_name"), F.lit(UNKNOWN_CATEGORY)).alias(
             "dominant_category"

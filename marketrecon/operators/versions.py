@@ -58,6 +58,44 @@ def customer_versions(customers: DataFrame) -> DataFrame:
     return latest_per_key(customers, "customer_id", CUSTOMER_TIE_COLUMNS)
 
 
+def merge_snapshots(orders: DataFrame) -> DataFrame:
+    """One row per order: each column from its newest snapshot in which it isn't null.
+
+    ``filled_columns`` names the columns that the newest snapshot lacks and an older one gives,
+    ``filled_from`` when those were exported. One aggregation finds the newest row for each column.
+    """
+    columns = [c for c in orders.columns if c not in ("order_id", "exported_at")]
+    rest = [c for c in columns if c not in ORDER_TIE_COLUMNS]
+    row = F.struct(*ORDER_TIE_COLUMNS, *rest)
+    found = (
+        orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max(row).alias("_new"), *[F.max(F.when(F.col(c).isNotNull(), row)).alias(f"_{c}") for c in columns])
+    )
+    filled = F.filter(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("name"),
+                    F.when(F.col(f"_new.{c}").isNull(), F.col(f"_{c}.exported_at")).alias("at"),
+                    (F.col(f"_new.{c}").isNull() & F.col(f"_{c}").isNotNull()).alias("filled"),
+                )
+                for c in columns
+            ]
+        ),
+        lambda x: x["filled"],
+    )
+    values = {c: F.col(f"_{c}.{c}").alias(c) for c in columns} | {
+        "order_id": F.col("order_id"),
+        "exported_at": F.col("_new.exported_at"),
+    }
+    return found.select(
+        *[values[c] for c in orders.columns],
+        F.transform(filled, lambda x: x["name"]).alias("filled_columns"),
+        F.transform(filled, lambda x: x["at"]).alias("filled_from"),
+    )
+
+
 def order_status_history(cleaned_orders: DataFrame) -> DataFrame:
     """Per order: statuses in export order (ties by status, null first) and the final one."""
     snaps = cleaned_orders.where(F.col("order_id").isNotNull())

@@ -21,6 +21,11 @@ def resolve_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return V.resolve_duplicates(load_orders(spark, input_dir))
 
 
+def merge_order_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each order once, with values its newest snapshot lacks taken from older ones."""
+    return V.merge_snapshots(load_all(spark, input_dir).orders)
+
+
 def customer_versions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The latest exported version of each loaded customer account."""
     return V.customer_versions(load_customers(spark, input_dir))

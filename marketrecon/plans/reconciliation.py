@@ -25,6 +25,14 @@ def dominant_category(spark: SparkSession, input_dir: str) -> DataFrame:
     return rollups.dominant_category(s.items, s.products)
 
 
+def first_seen_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Payment type and category of each reconciled order, with ties going to the value seen first."""
+    s = load_all(spark, input_dir)
+    paid = rollups.payment_rollup(s.payments, order_col="payment_sequential").drop("total_paid")
+    bought = rollups.dominant_category(s.items, s.products, order_col="order_item_id")
+    return s.orders.select("order_id").distinct().join(paid, "order_id").join(bought, "order_id")
+
+
 def reconcile_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders with both lines and payments, with totals, customer and category."""
     return _reconciled(spark, input_dir)
