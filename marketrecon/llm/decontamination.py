@@ -1,11 +1,12 @@
 """Find passages of benchmark items in documents.
 
 A document leaks an item if a window of as many words as the item is similar enough to it.
-Windows are laid where the document shares a five-word shingle with the benchmark, since one
-that shares none has similarity zero. Each window and item gets a 64-bit SimHash of its
+A window that shares no five-word shingle with an item has similarity zero. So windows are laid
+where a shared shingle puts the item's start, and at every start around it to which added or
+lost words can have moved a similar one. Each window and item gets a 64-bit SimHash of its
 shingles, weighted by their length. Fingerprints are cut into one block more than the radius,
-so any two within the radius agree on a whole block, and an equality join on blocks finds them
-all. Weighted Jaccard similarity of the shingles then decides.
+so any two within the radius agree on a whole block, and an equality join on item and block finds
+them all. Weighted Jaccard similarity of the shingles then decides.
 
 Everything is built-in functions. Benchmark shingles are broadcast behind a check of their
 number; a larger benchmark joins by shuffle.
@@ -22,8 +23,11 @@ from marketrecon.session import materialize
 SIMILARITY = 0.8
 #: Differing bits allowed between fingerprints. Texts at the similarity limit differ in about
 #: ten of 64 bits, with a standard deviation of three.
-RADIUS = 20
-#: Benchmark shingles that are broadcast at most (16 bytes each).
+RADIUS = 24
+#: How far a similar window starts from where a shared shingle puts it, as a part of its words:
+#: moving all shingles by a ninth leaves a similarity of 0.8.
+_DRIFT = 8
+#: Benchmark shingles that are broadcast at most (24 bytes each).
 BROADCAST_SHINGLES = 2_000_000
 
 
@@ -98,16 +102,19 @@ def find_leaks(
         .select("item_id", F.size("words").alias("n_words"), "words", "shingles", _simhash("shingles").alias("print")),
         "benchmark-items",
     )
-    anchors = known.select("n_words", F.posexplode(_shingles("words")).alias("offset", "shingle")).distinct()
+    anchors = known.select("item_id", "n_words", F.posexplode(_shingles("words")).alias("offset", "shingle")).distinct()
     if anchors.count() <= BROADCAST_SHINGLES:
         anchors = F.broadcast(anchors)
     starts = (
         docs.select(*_row_key(key, text), _words(text).alias("words"))
         .select("k1", "k2", F.posexplode(_shingles("words")).alias("at", "shingle"))
         .join(anchors, "shingle")
-        .select("k1", "k2", "n_words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"))
+        .select("k1", "k2", "item_id", "n_words", (F.col("at") - F.col("offset")).alias("start"))
         .distinct()
     )
+    drift = (F.col("n_words") / _DRIFT).cast("int") + 1
+    around = F.sequence(F.col("start") - drift, F.col("start") + drift)
+    starts = starts.withColumn("start", F.explode(around)).where("start >= 0").distinct()
     starts = materialize(starts, "benchmark-anchors")
     hit = docs.select(*_row_key(key, text), F.col(text).alias("text")).join(
         starts.select("k1", "k2").distinct(), ["k1", "k2"], "left_semi"
@@ -115,24 +122,23 @@ def find_leaks(
     texts = hit.dropDuplicates(["k1", "k2"]).select("k1", "k2", _words("text").alias("words"))
     windows = (
         starts.join(texts, ["k1", "k2"])
-        .select("k1", "k2", "n_words", "start", F.expr("slice(words, start + 1, n_words)").alias("words"))
-        .select("k1", "k2", "n_words", "start", _weighted("words").alias("found"))
+        .select("k1", "k2", "item_id", "n_words", "start", F.expr("slice(words, start + 1, n_words)").alias("words"))
+        .select("k1", "k2", "item_id", "n_words", "start", _weighted("words").alias("found"))
         .select("*", _simhash("found").alias("found_print"))
     )
     windows = materialize(windows, "benchmark-windows")
-    block = ["n_words", "entry"]
     near = (
-        windows.select("k1", "k2", "start", "n_words", "found_print", F.explode(_blocks("found_print")).alias("entry"))
-        .join(known.select("item_id", "n_words", "print", F.explode(_blocks("print")).alias("entry")), block)
+        windows.select("k1", "k2", "item_id", "start", "found_print", F.explode(_blocks("found_print")).alias("entry"))
+        .join(known.select("item_id", "print", F.explode(_blocks("print")).alias("entry")), ["item_id", "entry"])
         .where(F.bit_count(F.col("found_print").bitwiseXOR(F.col("print"))) <= RADIUS)
-        .select("k1", "k2", "start", "n_words", "item_id")
+        .select("k1", "k2", "item_id", "start")
         .distinct()
     )
     letters = "aggregate({}, 0L, (s, x) -> s + x.w)"
     shared = F.expr(letters.format("array_intersect(found, shingles)"))
     either = F.expr(letters.format("array_union(found, shingles)"))
     return (
-        near.join(windows.select("k1", "k2", "start", "n_words", "found"), ["k1", "k2", "start", "n_words"])
+        near.join(windows.drop("found_print"), ["k1", "k2", "item_id", "start"])
         .join(known.select("item_id", "shingles"), "item_id")
         .withColumn("similarity", shared / either)
         .where(F.col("similarity") >= SIMILARITY)

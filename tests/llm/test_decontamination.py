@@ -29,12 +29,49 @@ def test_leaks_are_found_in_place(spark):
     table, items = _planted(spark)
     leaks = find_leaks(table, items).collect()
     assert {r.item_id for r in leaks} == {i for i in range(30) if i % 3 != 2}
-    assert {r.start for r in leaks} == {40}
+    assert {r.start for r in leaks if r.item_id % 3 == 0} == {40}
+    # A window that leaves the changed first word out can be as near.
+    assert {r.start for r in leaks} <= {40, 41}
     assert {r.similarity for r in leaks if r.item_id % 3 == 0} == {1.0}
     kept = {r.doc_id for r in drop_contaminated(table, items).collect()}
     assert kept == {i for i in range(60) if i >= 30 or i % 3 == 2}
 
 
+def _weights(words):
+    found = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {s: len("".join(s)) for s in found}
+
+
+def _similarity(a, b):
+    return sum(a[s] for s in a.keys() & b.keys()) / sum((a | b).values())
+
+
+def test_leaks_equal_a_search_of_every_window(spark):
+    rng = random.Random(11)
+    items = [(i, prose(rng, rng.randrange(8, 110))) for i in range(40)]
+    rows = []
+    for i in range(160):
+        words, passage = prose(rng, 60).split(), items[i % 40][1].split()
+        for _ in range(rng.randrange(5)):  # lose, add or change words, also near the ends
+            at = rng.choice([rng.randrange(len(passage)), rng.randrange(4), len(passage) - rng.randrange(1, 4)])
+            passage[at : at + rng.randrange(2)] = ["new"] * rng.randrange(2)
+        at = rng.choice([0, 30, 60])
+        rows.append((i, " ".join(words[:at] + passage + words[at:])))
+    best = {}
+    for doc, text in rows:
+        words, item = text.split(), doc % 40
+        n, known = len(items[item][1].split()), _weights(items[item][1].split())
+        windows = [words[s : s + n] for s in range(len(words))]
+        similarity = max(_similarity(_weights(w), known) for w in windows if len(w) > 4)
+        if similarity >= 0.8:
+            best[doc, item] = similarity
+    table = docs(spark, rows)
+    leaks = find_leaks(table, spark.createDataFrame(items, "item_id bigint, text string"))
+    named = table.selectExpr("doc_id", "xxhash64(doc_id, text) as k1").join(leaks, "k1").collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in named} == {k: round(v, 9) for k, v in best.items()}
+    assert 40 < len(best) < 140
+
+
 def test_odd_rows_and_extra_columns(spark):
     _, items = _planted(spark)
     text = items.first().text
