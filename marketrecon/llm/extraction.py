@@ -280,10 +280,17 @@ def label_pages(model: Labeller, pages: list[str]) -> list[str]:
 
 
 def training_sample(pages: DataFrame) -> list[str]:
-    """At most ``TRAINING_PAGES`` pages, those with marked content first, the same ones for the same table."""
+    """At most ``TRAINING_PAGES`` different pages, those with marked content first, the same ones for the same table.
+
+    They are chosen by their hashes, so that no other page reaches the driver.
+    """
     unmarked = ~F.col("html").rlike(r"(?i)<(article|main)[\s/>]")
-    some = pages.where(F.col("html").rlike(r"\S")).select("html").orderBy(unmarked, F.xxhash64("html"))
-    return [r.html for r in some.limit(TRAINING_PAGES).collect()]
+    hashed = pages.select("html", F.xxhash64("html").alias("hash"))
+    known = hashed.where(F.col("html").rlike(r"\S")).select(unmarked.alias("unmarked"), "hash").distinct()
+    chosen = [r.hash for r in known.orderBy("unmarked", "hash").limit(TRAINING_PAGES).collect()]
+    found = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).collect()
+    html = {r.hash: r.html for r in found}
+    return [html[h] for h in chosen]
 
 
 def extract_text(pages: DataFrame, model: Labeller, html: str = "html") -> DataFrame:
