@@ -57,13 +57,21 @@ def _weighted(words: str) -> Column:
 
 
 def _simhash(weighted: str) -> Column:
+    # Bound to a variable, the shingles are computed once and not for each bit.
     return F.expr(
-        f"aggregate(sequence(0, 63), 0L, (bits, b) -> bits | case when aggregate({weighted}, 0L, "
-        "(s, x) -> s + case when shiftright(x.h, b) & 1 = 1 then x.w else -x.w end) > 0 "
-        "then shiftleft(1L, b) else 0L end)"
+        f"transform(array({weighted}), found -> aggregate(sequence(0, 63), 0L, (bits, b) -> bits | case when "
+        "aggregate(found, 0L, (s, x) -> s + case when shiftright(x.h, b) & 1 = 1 then x.w else -x.w end) > 0 "
+        "then shiftleft(1L, b) else 0L end))[0]"
     )
 
 
+def _similarity(a: str, b: str) -> Column:
+    """Letters of shared shingles over those of all."""
+    letters = "aggregate({}(p.a, p.b), 0L, (s, x) -> s + x.w)"
+    ratio = f"{letters.format('array_intersect')} / {letters.format('array_union')}"
+    return F.expr(f"transform(array(struct({a} as a, {b} as b)), p -> {ratio})[0]")
+
+
 def _blocks(fingerprint: str) -> Column:
     """One (block number, bits) for each of the ``RADIUS + 1`` blocks."""
     edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
@@ -119,28 +127,25 @@ def find_leaks(
     hit = docs.select(*_row_key(key, text), F.col(text).alias("text")).join(
         starts.select("k1", "k2").distinct(), ["k1", "k2"], "left_semi"
     )
-    texts = hit.dropDuplicates(["k1", "k2"]).select("k1", "k2", _words("text").alias("words"))
-    windows = (
-        starts.join(texts, ["k1", "k2"])
-        .select("k1", "k2", "item_id", "n_words", "start", F.expr("slice(words, start + 1, n_words)").alias("words"))
-        .select("k1", "k2", "item_id", "n_words", "start", _weighted("words").alias("found"))
-        .select("*", _simhash("found").alias("found_print"))
-    )
-    windows = materialize(windows, "benchmark-windows")
+    texts = materialize(hit.dropDuplicates(["k1", "k2"]).select("k1", "k2", _words("text").alias("words")), "benchmark-texts")
+
+    def cut(places: DataFrame) -> DataFrame:
+        """The shingles ``found`` in each window; they are cut again when needed, and never shuffled."""
+        window = places.join(texts, ["k1", "k2"]).withColumn("words", F.expr("slice(words, start + 1, n_words)"))
+        return window.withColumn("found", _weighted("words")).drop("words")
+
+    prints = materialize(cut(starts).withColumn("found_print", _simhash("found")).drop("found"), "benchmark-windows")
     near = (
-        windows.select("k1", "k2", "item_id", "start", "found_print", F.explode(_blocks("found_print")).alias("entry"))
+        prints.select("*", F.explode(_blocks("found_print")).alias("entry"))
         .join(known.select("item_id", "print", F.explode(_blocks("print")).alias("entry")), ["item_id", "entry"])
         .where(F.bit_count(F.col("found_print").bitwiseXOR(F.col("print"))) <= RADIUS)
-        .select("k1", "k2", "item_id", "start")
+        .select("k1", "k2", "item_id", "n_words", "start")
         .distinct()
     )
-    letters = "aggregate({}, 0L, (s, x) -> s + x.w)"
-    shared = F.expr(letters.format("array_intersect(found, shingles)"))
-    either = F.expr(letters.format("array_union(found, shingles)"))
     return (
-        near.join(windows.drop("found_print"), ["k1", "k2", "item_id", "start"])
+        cut(near)
         .join(known.select("item_id", "shingles"), "item_id")
-        .withColumn("similarity", shared / either)
+        .withColumn("similarity", _similarity("found", "shingles"))
         .where(F.col("similarity") >= SIMILARITY)
         .groupBy("k1", "k2", "item_id")
         .agg(F.max(F.struct("similarity", -F.col("start"), "n_words")).alias("best"))

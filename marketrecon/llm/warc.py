@@ -67,7 +67,9 @@ def _captures(pages: DataFrame) -> DataFrame:
         .where("copies > 1")
         .select("digest", F.concat("first.key", F.lit("|0")).alias("first"))
     )
-    repeated = keys.where("copies > 1").select("key", "copies")
+    # As written tables these have a known size: if they are small, pages are not shuffled to meet them.
+    stored = materialize(stored, "stored-payloads")
+    repeated = materialize(keys.where("copies > 1").select("key", "copies"), "repeated-captures")
     alone = rows.join(repeated, "key", "left_anti").withColumn("copy", F.lit(0))
     copied = (
         rows.join(repeated, "key")
