@@ -101,13 +101,33 @@ def _typed(raw: DataFrame, kinds: list[tuple[str, str]]) -> DataFrame:
     return _pre_trim(raw, numeric).selectExpr(*_ingest_exprs(kinds))
 
 
-def _finish_exprs(kinds: list[tuple[str, str]], rules: dict[str, Rule], parse_dates: bool) -> list[str]:
+def _zero_if_null_or_negative(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL OR {x} < 0 THEN {_ZERO} ELSE {x} END"
+
+
+#: Each export's own rules, by column.
+_RULES: dict[str, dict[str, Rule]] = {
+    ORDER_EXPORT.name: {},
+    ITEM_EXPORT.name: {
+        "price": _zero_if_null_or_negative,
+        "freight_value": lambda x: f"coalesce({x}, {_ZERO})",
+    },
+    PAYMENT_EXPORT.name: {"payment_value": _zero_if_null_or_negative},
+    CUSTOMER_EXPORT.name: {
+        "customer_city": lambda x: f"lower(coalesce({x}, {sql_string(UNKNOWN_LABEL)}))",
+        "customer_state": lambda x: f"upper(coalesce({x}, {sql_string(UNKNOWN_LABEL)}))",
+    },
+    PRODUCT_EXPORT.name: {"product_category_name": lambda x: f"coalesce({x}, {sql_string(UNCATEGORIZED_LABEL)})"},
+}
+
+
+def _finish_exprs(kinds: list[tuple[str, str]], rules: dict[str, Rule]) -> list[str]:
     exprs = []
     for name, kind in kinds:
         x = sql_ident(name)
-        if kind == "date" and parse_dates:
+        if kind == "date":
             sql = timestamp_sql(sql_ident(_trimmed_name(name)), trimmed=True)
-        elif kind in ("text", "date"):
+        elif kind == "text":
             sql = strip_unicode_sql(x)
         else:
             sql = x
@@ -122,14 +142,23 @@ def ingest(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     return _typed(raw, _kinds(raw, spec))
 
 
-def _load(raw: DataFrame, spec: ExportSpec, rules: dict[str, Rule], copies: str | None, parse_dates: bool = False) -> DataFrame:
+def _finished(typed: DataFrame, kinds: list[tuple[str, str]], spec: ExportSpec) -> DataFrame:
+    dates = [n for n, k in kinds if k == "date"]
+    return _pre_trim(typed, dates).selectExpr(*_finish_exprs(kinds, _RULES[spec.name]))
+
+
+def clean_values(raw: DataFrame, spec: ExportSpec) -> DataFrame:
+    """Every row with its values as the export's loader makes them; no row is dropped."""
+    kinds = _kinds(raw, spec)
+    return _finished(_typed(raw, kinds), kinds, spec)
+
+
+def _load(raw: DataFrame, spec: ExportSpec, copies: str | None) -> DataFrame:
     kinds = _kinds(raw, spec)
     typed = _typed(raw, kinds)
-    deduped = row_multiplicity(typed, copies) if copies else dedup_exact(typed)
-    dates = [n for n, k in kinds if k == "date"] if parse_dates else []
-    return _pre_trim(deduped, dates).selectExpr(
-        *_finish_exprs(kinds, rules, parse_dates), *([sql_ident(copies)] if copies else [])
-    )
+    if copies:
+        return _finished(row_multiplicity(typed, copies), [*kinds, (copies, "other")], spec)
+    return _finished(dedup_exact(typed), kinds, spec)
 
 
 def typed_items(raw: DataFrame) -> DataFrame:
@@ -139,7 +168,7 @@ def typed_items(raw: DataFrame) -> DataFrame:
 
 def clean_orders(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Orders after tokens, dedup, date parsing and trimming, every status still present."""
-    return _load(raw, ORDER_EXPORT, {}, copies, parse_dates=True)
+    return _load(raw, ORDER_EXPORT, copies)
 
 
 def with_allowed_status(orders: DataFrame) -> DataFrame:
@@ -151,29 +180,17 @@ def load_orders(raw: DataFrame, copies: str | None = None) -> DataFrame:
     return with_allowed_status(clean_orders(raw, copies))
 
 
-def _zero_if_null_or_negative(x: str) -> str:
-    return f"CASE WHEN {x} IS NULL OR {x} < 0 THEN {_ZERO} ELSE {x} END"
-
-
 def load_order_items(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Cleaned order lines: negative or missing price is 0.00, missing freight is 0.00.
 
     Negative freight is kept as exported.
     """
-    return _load(
-        raw,
-        ITEM_EXPORT,
-        {
-            "price": _zero_if_null_or_negative,
-            "freight_value": lambda x: f"coalesce({x}, {_ZERO})",
-        },
-        copies,
-    )
+    return _load(raw, ITEM_EXPORT, copies)
 
 
 def load_payments(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Cleaned payments: negative or missing value is 0.00; payment_type is only trimmed."""
-    return _load(raw, PAYMENT_EXPORT, {"payment_value": _zero_if_null_or_negative}, copies)
+    return _load(raw, PAYMENT_EXPORT, copies)
 
 
 def load_customers(raw: DataFrame, copies: str | None = None) -> DataFrame:
@@ -182,22 +199,12 @@ def load_customers(raw: DataFrame, copies: str | None = None) -> DataFrame:
     The fill comes first, so a missing state reads ``UNKNOWN`` and a missing city
     ``unknown``. A value of only white space trims to the empty string and is not filled.
     """
-    label = sql_string(UNKNOWN_LABEL)
-    return _load(
-        raw,
-        CUSTOMER_EXPORT,
-        {
-            "customer_city": lambda x: f"lower(coalesce({x}, {label}))",
-            "customer_state": lambda x: f"upper(coalesce({x}, {label}))",
-        },
-        copies,
-    )
+    return _load(raw, CUSTOMER_EXPORT, copies)
 
 
 def load_products(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """Cleaned product versions: a missing category is labelled uncategorized, case kept."""
-    label = sql_string(UNCATEGORIZED_LABEL)
-    return _load(raw, PRODUCT_EXPORT, {"product_category_name": lambda x: f"coalesce({x}, {label})"}, copies)
+    return _load(raw, PRODUCT_EXPORT, copies)
 
 
 #: As ``LOADERS``, but with orders of every status.

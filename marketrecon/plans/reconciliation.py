@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketrecon.operators import reconcile as rec_ops
-from marketrecon.operators import rollups
+from marketrecon.operators import rollups, stray_payments
+from marketrecon.operators.loaders import clean_values
 from marketrecon.operators.quality import duplicate_counts, loaded_rows, union_all
 from marketrecon.plans.common import already_loaded, counted_exports, load_all, reconciliation
 from marketrecon.plans.common import reconciled as _reconciled
+from marketrecon.sources.exports import ORDER_EXPORT
 
 
 def item_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -43,6 +45,13 @@ def reconcile_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
     return reconciliation(spark, input_dir, deliveries=True).reconciled
 
 
+def match_stray_payments(spark: SparkSession, input_dir: str, days: int = stray_payments.WINDOW_DAYS) -> DataFrame:
+    """Payments that name no exported order, with the unpaid order that each belongs to if there is no doubt."""
+    s = load_all(spark, input_dir)
+    exported = clean_values(s.raw(ORDER_EXPORT.name), ORDER_EXPORT)
+    return stray_payments.find_orders_of_strays(exported, s.orders, s.items, s.payments, days)
+
+
 def reconciliation_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     return rec_ops.reconciliation_stats(reconciliation(spark, input_dir))
 
