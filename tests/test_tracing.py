@@ -113,7 +113,7 @@ def test_only_payments_without_an_exported_order_are_stray(spark, sf01):
     known = spark.createDataFrame([("a",), (None,), ("a",)], "order_id string")
     assert sorted(r.n for r in stray_payments(payments, known).collect()) == [2, 2, 3]
     found = reconciliation.match_stray_payments(spark, sf01)
-    ids = read_export(spark, sf01, ORDER_EXPORT).select(F.trim("order_id").alias("order_id"))
-    expected = loading.load_payments(spark, sf01).join(ids, "order_id", "left_anti")
-    assert found.count() == expected.count() > 0
+    exported = {r.order_id.strip() for r in read_export(spark, sf01, ORDER_EXPORT).select("order_id").collect()}
+    expected = [r for r in loading.load_payments(spark, sf01).collect() if r.order_id not in exported]
+    assert sorted(map(str, found.select(*found.columns[:6]).collect())) == sorted(map(str, expected)) != []
     assert found.where("matched_order_id is not null").count() > 0
