@@ -49,6 +49,8 @@ _SPACED = r"\+[0-9][ ().0-9-]{8}|(?=[0-9-]*[0-9] [0-9])[0-9](?:[ -]?[0-9]){13}"
 _FOLLOWED = rf"(?<![^{_BREAK}])([^{_BREAK}]++[{_BREAK}]++)(?!{_SPACED})(?=({_WORD}))"
 #: One in so many texts is searched first, which rules out the contexts of ordinary words.
 _FIRST = 64
+#: Trusted contexts that are broadcast at most (up to 24 characters each).
+BROADCAST_CONTEXTS = 100_000
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
@@ -206,13 +208,18 @@ def _trusted(spans: DataFrame, texts: DataFrame) -> DataFrame:
 def _extracted(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     """(``digest``, ``words``): for each text with trusted contexts, the words after them."""
     contexts = trusted.where(F.col("pattern").startswith("after ")).select(F.expr("substring(pattern, 7)").alias("context"))
-    contexts = contexts.agg(F.collect_list("context").alias("contexts"))
     there = F.transform(F.regexp_extract_all("text", F.lit(_FOLLOWED), F.lit(1)), lambda c: F.right(c, F.lit(_CONTEXT)))
     # A shortened context may start within a word.
     start = lambda c: F.when(F.length(c) < _CONTEXT, F.lit(rf"(?<![^{_BREAK}])")).otherwise("")
     quoted = lambda c: F.concat(start(c), F.lit(r"\Q"), F.replace(c, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     after = F.concat(F.lit("(?<="), F.array_join(F.transform("here", quoted), "|"), F.lit(f"){_WORD}"))
-    found = texts.crossJoin(F.broadcast(contexts)).select("text", F.array_intersect(there, "contexts").alias("here"))
+    if contexts.count() <= BROADCAST_CONTEXTS:
+        row = contexts.agg(F.collect_list("context").alias("contexts"))
+        found = texts.crossJoin(F.broadcast(row)).select("text", F.array_intersect(there, "contexts").alias("here"))
+    else:
+        keyed = texts.select("text", text_key("text").alias("digest"))
+        here = keyed.select("digest", F.explode(F.array_distinct(there)).alias("context")).join(contexts, "context")
+        found = keyed.join(here.groupBy("digest").agg(F.collect_set("context").alias("here")), "digest")
     found = found.where(F.size("here") > 0).select(text_key("text").alias("digest"), _found("word", after).alias("words"))
     return found.dropDuplicates(["digest"])
 

@@ -9,6 +9,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from marketrecon.llm import identifiers
 from tests.llm.tables import docs, odd_rows
 
@@ -66,7 +68,9 @@ def test_contexts_reveal_unknown_formats(spark):
     assert all(len(got[i]) == 1 for i in range(30))
 
 
-def test_trusted_contexts_extract_any_word(spark):
+@pytest.mark.parametrize("limit", [0, identifiers.BROADCAST_CONTEXTS], ids=["shuffled", "broadcast"])
+def test_trusted_contexts_extract_any_word(spark, monkeypatch, limit):
+    monkeypatch.setattr(identifiers, "BROADCAST_CONTEXTS", limit)
     rng = random.Random(5)
     rows = [(i, f"w customer no. {rng.getrandbits(80):020x} w") for i in range(30)]
     words = ["12345678", "AB-1234-56", "tiger", "x7"]
