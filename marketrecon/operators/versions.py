@@ -9,11 +9,14 @@ field by field with nulls smallest, which is exactly the tie rule.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketrecon.session import materialize
+
 
 def latest_per_key(df: DataFrame, key: str | list[str], order_cols: list[str]) -> DataFrame:
     """One row per non-null key: the row largest by ``order_cols`` compared in order.
@@ -115,9 +118,14 @@ def order_status_history(cleaned_orders: DataFrame) -> DataFrame:
     )
 
 
-def replaced_rows(df: DataFrame, latest: DataFrame, key: str) -> DataFrame:
-    """The rows of ``df`` with a key that a newer row in ``latest`` replaced, copies included."""
-    return df.where(F.col(key).isNotNull()).exceptAll(latest.select(*df.columns))
+def replaced_rows(df: DataFrame, newest: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    """The rows of ``df`` with a key that the one ``newest`` chooses replaced, copies included.
+
+    Most keys have one row, so rows are compared only where a key has several.
+    """
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = materialize(df.join(repeated, key, "left_semi").select(*df.columns), "several-rows")
+    return several.exceptAll(newest(several))
 
 
 def customer_history(customers: DataFrame) -> DataFrame:

@@ -150,9 +150,9 @@ def run_reconciliation(
     chosen, customers = annotated, cleaned[CUSTOMER_EXPORT.name]
     if latest_only:
         chosen, customers = resolve_duplicates(annotated), customer_versions(customers)
-        write_table(replaced_rows(orders, chosen, "order_id"), f"{out}/replaced/{ORDER_EXPORT.name}")
+        write_table(replaced_rows(orders, resolve_duplicates, "order_id"), f"{out}/replaced/{ORDER_EXPORT.name}")
         write_table(
-            replaced_rows(cleaned[CUSTOMER_EXPORT.name], customers, "customer_id"),
+            replaced_rows(cleaned[CUSTOMER_EXPORT.name], customer_versions, "customer_id"),
             f"{out}/replaced/{CUSTOMER_EXPORT.name}",
         )
     reconciled_path = f"{out}/reconciled"
