@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketrecon.sources.storage import list_children
+from marketrecon.streaming.state import start_stream
 
 
 def changelog_writer(path: str):
@@ -24,7 +25,7 @@ def changelog_writer(path: str):
 
 
 def run_keyed(
-    result: DataFrame, path: str, checkpoint: str, available_now: bool = True
+    result: DataFrame, path: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Start an update-mode stream of ``result`` into a changelog at ``path``."""
     writer = (
@@ -32,8 +33,7 @@ def run_keyed(
         .foreachBatch(changelog_writer(path))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(result.sparkSession, writer, available_now, state_partitions)
 
 
 def current_table(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketrecon.functions.numbers import is_malformed_number
 from marketrecon.operators.loaders import load_order_items, load_orders, load_payments
+from marketrecon.streaming.state import start_stream
 
 
 def clean_order_stream(raw: DataFrame) -> DataFrame:
@@ -25,11 +26,12 @@ def clean_payment_stream(raw: DataFrame) -> DataFrame:
     return load_payments(raw)
 
 
-def append_to_table(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def append_to_table(
+    df: DataFrame, path: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append a stream to a Parquet table with the exactly-once file sink."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(path)
+    return start_stream(df.sparkSession, writer, available_now, state_partitions, path)
 
 
 def quarantine_rows(raw: DataFrame, source: str, amount_columns: list[str]) -> DataFrame:
