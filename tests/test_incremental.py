@@ -13,7 +13,9 @@ from marketrecon.plans.incremental import (
     refresh,
 )
 from marketrecon.plans.upsert import current_orders, merge_order_batch
+from marketrecon.session import checkpoint_root
 from marketrecon.sources.exports import EXPORTS, ORDER_EXPORT, read_export
+from marketrecon.sources.storage import list_children
 
 
 def _split(df, n):
@@ -111,3 +113,24 @@ def test_half_landed_batch_does_not_count(spark, sf001, tmp_path):
     assert _same(current_reconciled(spark, root), reconciliation.reconcile_orders(spark, sf001))
     expected = reconciliation.reconciliation_stats(spark, sf001).first().asDict()
     assert current_stats(spark, root).first().asDict() == expected
+
+
+def test_large_batch_rebuilds_all_without_looking_up_orders(spark, sf001, tmp_path):
+    parts = {spec.name: _split(read_export(spark, sf001, spec), 2) for spec in EXPORTS}
+    root = str(tmp_path / "large")
+    land(spark, root, "b0", {n: p[0] for n, p in parts.items()}, n_buckets=2)
+    refresh(spark, root)
+    land(spark, root, "b1", {n: p[1] for n, p in parts.items()})
+    for share, looked_up in ((0.125, False), (9.0, True)):
+        earlier = set(list_children(spark, checkpoint_root(spark)))
+        if looked_up:
+            root = str(tmp_path / "looked-up")
+            for i in (0, 1):
+                land(spark, root, f"b{i}", {n: p[i] for n, p in parts.items()}, n_buckets=2)
+                refresh(spark, root, rebuild_share=share)
+        else:
+            refresh(spark, root)
+        staged = set(list_children(spark, checkpoint_root(spark))) - earlier
+        assert any(c.startswith("changed-orders") for c in staged) == looked_up
+        assert _same(current_reconciled(spark, root), reconciliation.reconcile_orders(spark, sf001))
+        assert _same(current_state_category_revenue(spark, root), reports.state_category_revenue(spark, sf001))
