@@ -8,8 +8,8 @@ shingles, weighted by their length. Fingerprints are cut into one block more tha
 so any two within the radius agree on a whole block, and an equality join on item and block finds
 them all. Weighted Jaccard similarity of the shingles then decides.
 
-Everything is built-in functions. Benchmark shingles are broadcast behind a check of their
-number; a larger benchmark joins by shuffle.
+Everything is built-in functions. Benchmark shingles, and the keys of documents that share one,
+are broadcast behind a check of their number; more of them join by shuffle.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ RADIUS = 24
 _DRIFT = 8
 #: Benchmark shingles that are broadcast at most (24 bytes each).
 BROADCAST_SHINGLES = 2_000_000
+#: Keys of documents to look at more closely that are broadcast at most (12 bytes each).
+BROADCAST_KEYS = 2_000_000
 
 
 def _words(text: str) -> Column:
@@ -124,9 +126,11 @@ def find_leaks(
     around = F.sequence(F.col("start") - drift, F.col("start") + drift)
     starts = starts.withColumn("start", F.explode(around)).where("start >= 0").distinct()
     starts = materialize(starts, "benchmark-anchors")
-    hit = docs.select(*_row_key(key, text), F.col(text).alias("text")).join(
-        starts.select("k1", "k2").distinct(), ["k1", "k2"], "left_semi"
-    )
+    # Few documents share a shingle with an item. Their keys go to the texts, not all texts to the keys.
+    suspects = materialize(starts.select("k1", "k2").distinct(), "benchmark-suspects")
+    if suspects.count() <= BROADCAST_KEYS:
+        suspects = F.broadcast(suspects)
+    hit = docs.select(*_row_key(key, text), F.col(text).alias("text")).join(suspects, ["k1", "k2"], "left_semi")
     texts = materialize(hit.dropDuplicates(["k1", "k2"]).select("k1", "k2", _words("text").alias("words")), "benchmark-texts")
 
     def cut(places: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from marketrecon.llm import decontamination
 from marketrecon.llm.decontamination import drop_contaminated, find_leaks
+from marketrecon.session import settings
 from tests.llm.tables import docs, odd_rows, prose
 
 
@@ -81,3 +83,21 @@ def test_odd_rows_and_extra_columns(spark):
     assert kept.columns == table.columns and kept.count() == 9
     assert drop_contaminated(table, items.limit(0)).count() == 12
     assert drop_contaminated(table.limit(0), items).count() == 0
+
+
+def test_texts_are_not_shuffled_to_find_suspects(spark, monkeypatch):
+    table, items = _planted(spark)
+    plans, stage = {}, decontamination.materialize
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, purpose)
+
+    monkeypatch.setattr(decontamination, "materialize", noted)
+    # As with tables too large to be broadcast on their own.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = set(find_leaks(table, items).collect())
+        assert "BroadcastHashJoin" in plans["benchmark-texts"] and "SortMergeJoin" not in plans["benchmark-texts"]
+        monkeypatch.setattr(decontamination, "BROADCAST_KEYS", 0)
+        assert set(find_leaks(table, items).collect()) == found
+        assert "SortMergeJoin" in plans["benchmark-texts"]
