@@ -11,9 +11,13 @@ ascending ids. Files are written and read by Spark and can be in any store.
 
 from __future__ import annotations
 
+import gc
+import json
 import os
+import re
 import struct
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -31,8 +35,16 @@ from marketrecon.session import work_dir
 #: The id that ends each document, and tokens after which a shard is closed.
 END_ID = 2
 SHARD_TOKENS = 4_000_000
-_KNOWN_PIECES = 400_000
-_BATCH_TEXTS = 2500
+_KNOWN_PIECES = 600_000
+_BATCH_TEXTS = 5000
+# What such tokenizers encode alone, in texts of ASCII and Latin letters with no white space but
+# single spaces and line ends; in other texts, Unicode tables would have to agree.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_SIMPLE = re.compile(rf" ?[!-~{_LATIN}]+(?:\n[!-~{_LATIN}]+)*")
+_UNITS = re.compile(rf"'(?:[sdmt]|ll|ve|re)| ?[{_LATIN}]+| ?[0-9]+| ?[^ \n0-9{_LATIN}]+|\n")
+_PLAIN_BYTES = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[[b for b in range(256) if b not in _PLAIN_BYTES]] = np.arange(256, 512 - len(_PLAIN_BYTES))
 _MAGIC = b"WVM1"
 _NO_ID = -(2**63)
 
@@ -53,7 +65,7 @@ class WaveletMatrix:
         for shift in range(depth - 1, -1, -1):
             bits = (ids >> shift & 1).astype(bool)
             planes.append(np.packbits(bits))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])  # several times as fast as a mask
         return cls(planes, len(ids))
 
     def ids(self) -> np.ndarray:
@@ -63,7 +75,7 @@ class WaveletMatrix:
             bits = np.unpackbits(plane, count=self.n).astype(bool)
             above = np.empty_like(out)
             zeros = self.n - int(bits.sum())
-            above[~bits], above[bits] = out[:zeros], out[zeros:] | np.uint32(1 << weight)
+            above[np.flatnonzero(~bits)], above[np.flatnonzero(bits)] = out[:zeros], out[zeros:] | np.uint32(1 << weight)
             out = above
         return out
 
@@ -149,11 +161,24 @@ def unpack_shard(data: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return ids, lengths, WaveletMatrix(planes, n)
 
 
+@contextmanager
+def _no_collection() -> Iterator[None]:
+    """No search for cycles while many small objects without any are made: each would walk all known pieces."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class Encoder:
     """Encode texts with a byte-level BPE tokenizer, remembering the pieces between spaces.
 
     Such tokenizers start a new piece at a single space between other characters, so pieces can
     be encoded alone. Texts with other runs of white space that include a space are encoded whole.
+    Pieces in Latin letters are cut further, into words, numbers and signs, which recur more often.
     Each distinct piece of a batch is looked up once, and numpy lays its ids wherever it stands.
     """
 
@@ -162,14 +187,32 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, list[int]] = {}
-
-    def _ids(self, pieces: list[str]) -> list[list[int]]:
-        if len(self._known) > _KNOWN_PIECES:
-            self._known.clear()
-        new = list(set(pieces).difference(self._known))
-        self._known.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [self._known[p] for p in pieces]
+        self._model = self._tokenizer.model
+        parts = json.loads(definition)
+        rule = parts["pre_tokenizer"] or {}
+        cuts = rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule.get("add_prefix_space", True)
+        self._by_unit = cuts and not parts["normalizer"]
+        self._added = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)")
+        self._numbers = list(range(max(self._tokenizer.get_vocab().values()) + 1))  # one object an id, whatever holds it
+        self._known: dict[str, tuple[int, ...]] = {}
+
+    def _is_simple(self, piece: str) -> bool:
+        return self._by_unit and bool(_SIMPLE.fullmatch(piece)) and not self._added.search(piece)
+
+    def _ids(self, pieces: list[str]) -> list[tuple[int, ...]]:
+        known = self._known
+        if len(known) > _KNOWN_PIECES:
+            known.clear()
+        whole = list({p for p in pieces if p not in known and not self._is_simple(p)})
+        for piece, found in zip(whole, self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            known[piece] = tuple(found.ids)
+        cut = [[p] if p in known else _UNITS.findall(p) for p in pieces]
+        # The model itself takes a unit's bytes as letters, without the tokenizer's work around it.
+        units, numbers, tokenize = list(set(chain.from_iterable(cut)).difference(known)), self._numbers, self._model.tokenize
+        letters = _BYTE_LETTERS[np.frombuffer("\0".join(units).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        for unit, text in zip(units, letters.split(chr(_BYTE_LETTERS[0]))):
+            known[unit] = tuple([numbers[t.id] for t in tokenize(text)])
+        return [known[u[0]] if len(u) == 1 else tuple(chain.from_iterable([known[x] for x in u])) for u in cut]
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         split = pc.split_pattern(texts, " ")
@@ -183,7 +226,8 @@ class Encoder:
         firsts = [
             texts[i].as_py() if alone else distinct[code] for i, (alone, code) in enumerate(zip(whole, codes[edges[:-1]]))
         ]
-        pieces = self._ids([" " + w for w in distinct]) + self._ids(firsts) + [[]]
+        with _no_collection():
+            pieces = self._ids([" " + w for w in distinct]) + self._ids(firsts) + [()]
         codes[np.repeat(whole, np.diff(edges))] = len(pieces) - 1
         codes[edges[:-1]] = len(distinct) + np.arange(len(firsts))
 

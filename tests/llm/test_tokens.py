@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketrecon.llm import tokens
@@ -56,3 +57,26 @@ def test_odd_rows(spark, tmp_path):
     assert [r.doc_id for r in rows] == [None, None, 1, 2, 3, 3, 4, 5, 6]
     tokens.write_tokens(table.limit(0), f"{tmp_path}/none", TOKENIZER)
     assert tokens.read_tokens(spark, f"{tmp_path}/none").count() == 0
+
+
+@needs_tokenizer
+def test_words_are_encoded_without_the_tokenizers_whole_work():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    from tokenizers import Tokenizer
+
+    encoder, plain = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    seen = []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Watched()
+    # Odd texts, made up for the test.
+    texts = ["Señor, it's 12.5%\nof it'stle!", "x\n\ny ''re a_b <|endoftext|>", "ª× 東京 we'LL 'sun", "tab\there\u00a0now ..'s"]
+    for text, ids in zip(texts, encoder(pa.array(texts))):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids + [tokens.END_ID]
+    assert not any("it" in piece for piece in seen)
+    assert {" <|endoftext|>", " 東京"} <= set(seen)
